@@ -1,8 +1,8 @@
 """Session settings and the shared work folder.
 
 Jobs that write snapshots or cut lineage put their files under the folder the
-cluster names in ``spark.checkpoint.dir`` unless the caller passes an output
-path.  Nothing is ever written to a machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir`` (else the session's warehouse folder)
+unless the caller passes an output path.
 """
 
 from __future__ import annotations
@@ -34,12 +34,11 @@ def build_session(master: str | None = None, app_name: str = "hirelake",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The shared folder for a job's written tables: the session's checkpoint
+    folder (``spark.checkpoint.dir``), else its warehouse folder."""
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise ValueError(
-            "no shared work folder: set spark.checkpoint.dir on the session "
-            "or pass an explicit output path")
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
