@@ -163,43 +163,47 @@ def resolve_identities(spark: SparkSession, source, out: str | None = None) -> D
 OTP_OUT = "seq long, email string, type string, outcome string, used_code_seq long"
 
 
-def _replay_codes(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one (email, type) in seq order against a stack of unused codes."""
-    events = events.sort_values("seq", kind="stable")
-    unused: list[tuple[int, str, object]] = []   # (issue seq, code, expires_at), newest last
-    out = []
-    for row in events.itertuples(index=False):
-        if row.kind == "otp_issued":
-            if row.type == "password_reset":
-                unused.clear()
-            unused.append((row.seq, row.code, row.expires_at))
-            continue
-        otp = row.otp if isinstance(row.otp, str) else None
-        used = None
-        if otp is None or len(otp) != 6 or not otp.isdigit() or not otp.isascii():
-            outcome = "malformed"
-        elif not unused:
-            outcome = "not_found"
-        else:
-            issue_seq, code, expires_at = unused[-1]
-            if expires_at is None or pd.isna(expires_at) or row.received_at > expires_at:
-                outcome = "expired"
-            elif otp != code:
-                outcome = "invalid"
+def audit_codes(events: DataFrame) -> DataFrame:
+    """One outcome per attempt, replayed per (email, type).
+
+    The replay is defined inside this function so that it ships to Python
+    workers by value, without the library installed there."""
+
+    def replay(events: pd.DataFrame) -> pd.DataFrame:
+        """Replay one (email, type) in seq order against a stack of unused codes."""
+        events = events.sort_values("seq", kind="stable")
+        unused: list[tuple[int, str, object]] = []   # (issue seq, code, expires_at), newest last
+        out = []
+        for row in events.itertuples(index=False):
+            if row.kind == "otp_issued":
+                if row.type == "password_reset":
+                    unused.clear()
+                unused.append((row.seq, row.code, row.expires_at))
+                continue
+            otp = row.otp if isinstance(row.otp, str) else None
+            used = None
+            if otp is None or len(otp) != 6 or not otp.isdigit() or not otp.isascii():
+                outcome = "malformed"
+            elif not unused:
+                outcome = "not_found"
             else:
-                outcome = "ok"
-                used = issue_seq
-                unused.pop()
-        out.append((row.seq, row.email, row.type, outcome, used))
-    return pd.DataFrame(out, columns=["seq", "email", "type", "outcome", "used_code_seq"])
-
+                issue_seq, code, expires_at = unused[-1]
+                if expires_at is None or pd.isna(expires_at) or row.received_at > expires_at:
+                    outcome = "expired"
+                elif otp != code:
+                    outcome = "invalid"
+                else:
+                    outcome = "ok"
+                    used = issue_seq
+                    unused.pop()
+            out.append((row.seq, row.email, row.type, outcome, used))
+        return pd.DataFrame(out, columns=["seq", "email", "type", "outcome", "used_code_seq"])
 
-def audit_codes(events: DataFrame) -> DataFrame:
     ev = events.filter(F.col("kind").isin("otp_issued", "otp_attempt")).select(
         "seq", "kind", "received_at", body("email").alias("email"), body("type").alias("type"),
         body("code").alias("code"), body("otp").alias("otp"),
         as_timestamp(body("expires_at")).alias("expires_at"))
-    return ev.groupBy("email", "type").applyInPandas(_replay_codes, OTP_OUT)
+    return ev.groupBy("email", "type").applyInPandas(replay, OTP_OUT)
 
 
 def audit_otp_attempts(spark: SparkSession, source, out: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ of every table and all rejects are written as one committed set.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,14 @@ from hirelake.sources.catalog import catalog
 from hirelake.sources.events import distinct_events
 
 
-def replay_all(t) -> tuple[dict[str, DataFrame], DataFrame]:
-    """(next snapshots by table, all rejects with their kind and reason)."""
-    events = distinct_events(t.table("api_events"))
+def replay_all(t, keep: Callable[[str, DataFrame], DataFrame] | None = None
+               ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(next snapshots by table, all rejects with their kind and reason).
+
+    ``keep(name, df)`` may write an intermediate table and return the written
+    copy, so later steps read it instead of recomputing its lineage."""
+    keep = keep or (lambda name, df: df)
+    events = keep("events", distinct_events(t.table("api_events")))
     kinds = [k for ks in changes.AREA_KINDS.values() for k in ks]
     roles = t.table("users").select(F.col("id").alias("_uid"), F.col("role").alias("_role"))
     scoped = events.filter(F.col("kind").isin(*kinds)).join(
@@ -34,20 +40,24 @@ def replay_all(t) -> tuple[dict[str, DataFrame], DataFrame]:
                .withColumn("reason", F.lit("role_not_allowed"))]
     ok = scoped.filter(allowed).drop("_uid", "_role")
 
+    ok = keep("scoped_events", ok)
     companies, r = changes.replay_company_changes(t.table("companies"), ok)
+    companies = keep("companies", companies)
     rejects.append(r)
     jobs, job_skills, r, _ = changes.replay_job_posts(t.table("jobs"), companies, ok)
     rejects.append(r)
     jobs, r = changes.replay_job_updates(jobs, companies, ok)
     rejects.append(r)
-    jobs = add_logged_views(jobs, events.filter(F.col("kind") == "job_view")).withColumn(
-        "views", F.col("views").cast("int"))
+    jobs = keep("jobs", add_logged_views(jobs, events.filter(F.col("kind") == "job_view"))
+                .withColumn("views", F.col("views").cast("int")))
     apps, r = changes.replay_application_submits(t.table("job_applications"), jobs, ok)
     rejects.append(r)
+    apps = keep("applications_submitted", apps)
     apps, r = changes.replay_application_status(apps, jobs, companies, ok)
     rejects.append(r)
     reviews, r = changes.replay_review_submits(t.table("company_reviews"), companies, ok)
     rejects.append(r)
+    reviews = keep("reviews_submitted", reviews)
     reviews, r = changes.replay_review_responses(reviews, companies, ok)
     rejects.append(r)
     reviews, r = changes.replay_moderation(reviews, t.table("users"), ok)
@@ -70,7 +80,8 @@ def replay_all(t) -> tuple[dict[str, DataFrame], DataFrame]:
     orders = t.table("payment_orders").unionByName(priced)
     verified, r = billing.verify_rows(events, orders)
     rejects.append(r)
-    orders, _, r = billing.settle(orders, verified)
+    orders, _, r = billing.settle(orders, keep("verified_callbacks", verified))
+    orders = keep("settled_orders", orders)
     rejects.append(r)
 
     tables = {
@@ -91,9 +102,13 @@ def replay_all(t) -> tuple[dict[str, DataFrame], DataFrame]:
 def apply_change_requests(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Write the next snapshot of every table and report rows per table."""
     t = catalog(spark, source)
-    tables, rejects = replay_all(t)
-    written = write_tables(spark, new_output_dir(spark, "next_snapshot", out),
-                           {**tables, "rejects": rejects})
+    folder = new_output_dir(spark, "next_snapshot", out)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return write_tables(spark, f"{folder}/_staging/{name}", {name: df})[name]
+
+    tables, rejects = replay_all(t, keep)
+    written = write_tables(spark, folder, {**tables, "rejects": rejects})
     counts = [written[name].agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table"), "rows") for name in [*tables, "rejects"]]
     return reduce(DataFrame.unionByName, counts)
