@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from hirelake.operators import companies
+from hirelake.operators import (accounts, backfill, billing, candidates, changes, companies,
+                                integrity, search, views)
+from hirelake.plans import intake
+from hirelake.streaming import intake as stream_intake
+from hirelake.streaming import job_views as stream_views
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -17,6 +21,38 @@ CASES = {
     "owner_companies": (companies.owner_companies, companies.OWNER_COMPANIES_SQL),
     "hiring_funnel": (companies.hiring_funnel, companies.HIRING_FUNNEL_SQL),
     "moderation_queue": (companies.moderation_queue, companies.MODERATION_QUEUE_SQL),
+    "search_jobs": (search.search_jobs, search.SEARCH_JOBS_SQL),
+    "page_totals": (search.page_totals, search.PAGE_TOTALS_SQL),
+    "job_details": (search.job_details, search.JOB_DETAILS_SQL),
+    "search_candidates": (search.search_candidates, search.SEARCH_CANDIDATES_SQL),
+    "search_skills": (search.search_skills, search.SEARCH_SKILLS_SQL),
+    "skill_categories": (search.skill_categories, search.SKILL_CATEGORIES_SQL),
+    "active_industries": (search.active_industries, search.ACTIVE_INDUSTRIES_SQL),
+    "platform_stats": (search.platform_stats, search.PLATFORM_STATS_SQL),
+    "candidate_profiles": (candidates.candidate_profiles, candidates.CANDIDATE_PROFILES_SQL),
+    "candidate_skill_list": (candidates.candidate_skill_list,
+                             candidates.CANDIDATE_SKILL_LIST_SQL),
+    "experience_section": (candidates.experience_section, candidates.EXPERIENCE_SECTION_SQL),
+    "candidate_applications": (candidates.candidate_applications,
+                               candidates.CANDIDATE_APPLICATIONS_SQL),
+    "account_directory": (candidates.account_directory, candidates.ACCOUNT_DIRECTORY_SQL),
+    "employer_jobs": (candidates.employer_jobs, candidates.EMPLOYER_JOBS_SQL),
+    "applicant_inbox": (candidates.applicant_inbox, candidates.APPLICANT_INBOX_SQL),
+    "apply_saved_job_changes": (changes.apply_saved_job_changes,
+                                changes.APPLY_SAVED_JOB_CHANGES_SQL),
+    "scope_to_roles": (changes.scope_to_roles, changes.SCOPE_TO_ROLES_SQL),
+    "price_orders": (billing.price_orders, billing.PRICE_ORDERS_SQL),
+    "payment_history": (billing.payment_history, billing.PAYMENT_HISTORY_SQL),
+    "job_view_counts": (views.job_view_counts, views.JOB_VIEW_COUNTS_SQL),
+    "daily_job_views": (views.daily_job_views, views.DAILY_JOB_VIEWS_SQL),
+    "job_popularity": (views.job_popularity, views.JOB_POPULARITY_SQL),
+    "screen_signups": (accounts.screen_signups, accounts.SCREEN_SIGNUPS_SQL),
+    "backfill_company_city": (backfill.backfill_company_city, backfill.BACKFILL_COMPANY_CITY_SQL),
+    "backfill_experience": (backfill.backfill_experience, backfill.BACKFILL_EXPERIENCE_SQL),
+    "integrity_report": (integrity.integrity_report, integrity.INTEGRITY_REPORT_SQL),
+    "event_log_intake": (intake.event_log_intake, intake.EVENT_LOG_INTAKE_SQL),
+    "stream_event_intake": (stream_intake.stream_event_intake, intake.EVENT_LOG_INTAKE_SQL),
+    "stream_job_views": (stream_views.stream_job_views, stream_views.STREAM_JOB_VIEWS_SQL),
 }
 
 
@@ -29,3 +65,14 @@ def con(sf001):
 def test_matches_reference_sql(spark, sf001, con, name):
     query, sql = CASES[name]
     assert_same(query(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("name", ["company_rating_summary", "public_reviews",
+                                  "candidate_dashboards", "employer_dashboards", "integrity_report",
+                                  "search_candidates", "screen_signups"])
+def test_runs_on_odd_rows(spark, odd_dir, name):
+    """The small copy with NULLs, repeated rows and repeated keys runs through."""
+    modules = [companies, search, accounts, integrity]
+    from hirelake.operators import dashboards
+    query = next(getattr(m, name) for m in [*modules, dashboards] if hasattr(m, name))
+    query(spark, odd_dir).collect()
