@@ -224,3 +224,21 @@ SELECT r.company_id, r.position, r.application_id, r.job_title, r.email, p.first
        p.last_name, r.status, r.applied_at
 FROM r LEFT JOIN p ON p.user_id = r.candidate_id WHERE r.position <= 20
 """
+
+
+BUILD_RESUMES_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
+             ORDER BY updated_at DESC, id DESC) rn FROM user_profiles) WHERE rn = 1),
+s AS (SELECT cs.user_id, list({'name': sk.name, 'proficiency_level': cs.proficiency_level,
+             'years_of_experience': cs.years_of_experience} ORDER BY sk.name, cs.skill_id, cs.id) v
+      FROM candidate_skills cs JOIN skills sk ON sk.id = cs.skill_id GROUP BY cs.user_id),
+e AS (SELECT user_id, list({'company_name': company_name, 'job_title': job_title,
+             'start_date': start_date, 'end_date': end_date, 'is_current': is_current}
+             ORDER BY start_date DESC NULLS FIRST, id) v
+      FROM candidate_experience WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT u.id AS user_id, u.email, p.first_name, p.last_name, p.headline, p.summary,
+       p.resume_template, COALESCE(s.v, []) AS skills, COALESCE(e.v, []) AS experience,
+       ['modern', 'professional', 'executive', 'minimal', 'creative'] AS templates
+FROM users u LEFT JOIN p ON p.user_id = u.id LEFT JOIN s ON s.user_id = u.id
+LEFT JOIN e ON e.user_id = u.id
+"""

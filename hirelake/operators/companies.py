@@ -368,3 +368,26 @@ SELECT (ROW_NUMBER() OVER (ORDER BY r.created_at DESC NULLS FIRST, r.id))::INT A
 FROM company_reviews r JOIN companies c ON c.id = r.company_id JOIN users u ON u.id = r.user_id
 WHERE r.status = 'pending'
 """
+
+
+COMPANY_PAGES_SQL = """
+WITH r AS (""" + COMPANY_RATING_SUMMARY_SQL + """),
+a AS (SELECT company_id, COUNT(*) n FROM jobs WHERE status = 'active' GROUP BY company_id),
+p AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
+        ORDER BY updated_at DESC, id DESC) rn FROM user_profiles) WHERE rn = 1),
+pr AS (SELECT v.company_id, v.id AS review_id, v.overall_rating,
+         COALESCE(NULLIF(TRIM(CONCAT_WS(' ', p.first_name, p.last_name)), ''), 'Anonymous')
+           AS reviewer,
+         ROW_NUMBER() OVER (PARTITION BY v.company_id ORDER BY v.created_at DESC NULLS FIRST, v.id)
+           AS pos
+       FROM company_reviews v LEFT JOIN p ON p.user_id = v.user_id WHERE v.status = 'approved'),
+lr AS (SELECT company_id, list({'review_id': review_id, 'reviewer': reviewer,
+         'overall_rating': overall_rating} ORDER BY pos) v FROM pr WHERE pos <= 5 GROUP BY 1),
+oj AS (SELECT company_id, list(id ORDER BY id) v FROM jobs WHERE status = 'active' GROUP BY 1)
+SELECT c.id, c.name, i.name AS industry_name, COALESCE(a.n, 0)::BIGINT AS active_jobs,
+       r.average_rating, r.total_reviews, COALESCE(lr.v, []) AS latest_reviews,
+       COALESCE(oj.v, []) AS open_jobs
+FROM companies c JOIN r ON r.company_id = c.id LEFT JOIN a ON a.company_id = c.id
+LEFT JOIN industries i ON i.id = c.industry_id LEFT JOIN lr ON lr.company_id = c.id
+LEFT JOIN oj ON oj.company_id = c.id
+"""

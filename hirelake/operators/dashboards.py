@@ -77,3 +77,47 @@ def candidate_dashboards(spark: SparkSession, source) -> DataFrame:
         F.coalesce(F.col("applications_by_status"), empty_count_map())
         .alias("applications_by_status"),
         F.coalesce(F.col("_saved"), F.lit(0)).cast("bigint").alias("saved_jobs"))
+
+
+EMPLOYER_DASHBOARDS_SQL = """
+WITH o AS (SELECT owner_id, MIN(id) company_id FROM companies WHERE owner_id IS NOT NULL
+           GROUP BY owner_id),
+js AS (SELECT company_id, map_from_entries(list({'k': s, 'v': n})) m FROM (
+         SELECT company_id, COALESCE(status, 'null') s, COUNT(*) n FROM jobs GROUP BY 1, 2)
+       GROUP BY 1),
+jv AS (SELECT company_id, SUM(COALESCE(views, 0))::BIGINT v FROM jobs GROUP BY 1),
+aps AS (SELECT company_id, map_from_entries(list({'k': s, 'v': n})) m FROM (
+          SELECT j.company_id, COALESCE(a.status, 'null') s, COUNT(*) n
+          FROM job_applications a JOIN jobs j ON j.id = a.job_id GROUP BY 1, 2)
+        GROUP BY 1)
+SELECT u.id AS user_id, o.company_id, o.company_id IS NULL AS setup_required,
+       CASE WHEN o.company_id IS NOT NULL THEN COALESCE(js.m, MAP([]::VARCHAR[], []::BIGINT[]))
+       END AS jobs_by_status,
+       CASE WHEN o.company_id IS NOT NULL THEN COALESCE(aps.m, MAP([]::VARCHAR[], []::BIGINT[]))
+       END AS applications_by_status,
+       CASE WHEN o.company_id IS NOT NULL THEN COALESCE(jv.v, 0) END AS total_views
+FROM users u LEFT JOIN o ON o.owner_id = u.id LEFT JOIN js ON js.company_id = o.company_id
+LEFT JOIN jv ON jv.company_id = o.company_id LEFT JOIN aps ON aps.company_id = o.company_id
+WHERE u.role IN ('employer', 'recruiter', 'admin', 'super_admin')
+"""
+
+CANDIDATE_DASHBOARDS_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
+             ORDER BY updated_at DESC, id DESC) rn FROM user_profiles) WHERE rn = 1),
+a AS (SELECT candidate_id, map_from_entries(list({'k': s, 'v': n})) m FROM (
+        SELECT candidate_id, COALESCE(status, 'null') s, COUNT(*) n FROM job_applications
+        GROUP BY 1, 2) GROUP BY 1),
+e AS (SELECT DISTINCT ON (seq) * FROM api_events WHERE kind IN ('job_save', 'job_unsave')
+      AND actor_id IS NOT NULL AND target_id IS NOT NULL),
+lu AS (SELECT actor_id, target_id, MAX(seq) FILTER (WHERE kind = 'job_unsave') lu
+       FROM e GROUP BY 1, 2),
+sv AS (SELECT e.actor_id, COUNT(DISTINCT e.target_id) n FROM e JOIN lu USING (actor_id, target_id)
+       WHERE e.kind = 'job_save' AND (lu.lu IS NULL OR e.seq > lu.lu) GROUP BY 1)
+SELECT u.id AS user_id, COALESCE(p.profile_completion, 0) AS profile_completion,
+       COALESCE(p.is_actively_looking, false) AS is_actively_looking,
+       COALESCE(a.m, MAP([]::VARCHAR[], []::BIGINT[])) AS applications_by_status,
+       COALESCE(sv.n, 0)::BIGINT AS saved_jobs
+FROM users u LEFT JOIN p ON p.user_id = u.id LEFT JOIN a ON a.candidate_id = u.id
+LEFT JOIN sv ON sv.actor_id = u.id
+WHERE u.role = 'candidate'
+"""

@@ -137,3 +137,18 @@ def saved_job_list(spark: SparkSession, source) -> DataFrame:
         rows, [F.col("saved_at").desc_nulls_first(), F.col("job_id").asc()], ["user_id"])
     return numbered.select("user_id", "position", "job_id", "title", "status", "salary_min",
                            "salary_max", "company_name", "saved_at")
+
+
+SAVED_JOB_LIST_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM api_events WHERE kind IN ('job_save', 'job_unsave')
+           AND actor_id IS NOT NULL AND target_id IS NOT NULL),
+u AS (SELECT actor_id, target_id, MAX(seq) FILTER (WHERE kind = 'job_unsave') lu
+      FROM e GROUP BY 1, 2),
+s AS (SELECT e.actor_id AS user_id, e.target_id AS job_id, arg_min(e.received_at, e.seq) saved_at
+      FROM e JOIN u USING (actor_id, target_id)
+      WHERE e.kind = 'job_save' AND (u.lu IS NULL OR e.seq > u.lu) GROUP BY 1, 2)
+SELECT s.user_id, (ROW_NUMBER() OVER (PARTITION BY s.user_id ORDER BY s.saved_at DESC,
+        s.job_id))::INT AS position, s.job_id, j.title, j.status, j.salary_min, j.salary_max,
+       c.name AS company_name, s.saved_at
+FROM s JOIN jobs j ON j.id = s.job_id JOIN companies c ON c.id = j.company_id
+"""

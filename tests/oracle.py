@@ -33,17 +33,18 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if hasattr(value, "asDict"):          # a Spark struct: compare as field -> value
+        return _norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((str(k), _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
+    return sorted((tuple(_norm(row[i]) for i in range(len(row))) for row in df.collect()),
+                  key=repr)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hirelake.operators import (accounts, backfill, billing, candidates, changes, companies,
-                                integrity, search, views)
+                                dashboards, integrity, search, views)
 from hirelake.plans import intake
 from hirelake.streaming import intake as stream_intake
 from hirelake.streaming import job_views as stream_views
@@ -53,6 +53,12 @@ CASES = {
     "event_log_intake": (intake.event_log_intake, intake.EVENT_LOG_INTAKE_SQL),
     "stream_event_intake": (stream_intake.stream_event_intake, intake.EVENT_LOG_INTAKE_SQL),
     "stream_job_views": (stream_views.stream_job_views, stream_views.STREAM_JOB_VIEWS_SQL),
+    "build_resumes": (candidates.build_resumes, candidates.BUILD_RESUMES_SQL),
+    "company_pages": (companies.company_pages, companies.COMPANY_PAGES_SQL),
+    "employer_dashboards": (dashboards.employer_dashboards, dashboards.EMPLOYER_DASHBOARDS_SQL),
+    "candidate_dashboards": (dashboards.candidate_dashboards,
+                             dashboards.CANDIDATE_DASHBOARDS_SQL),
+    "saved_job_list": (views.saved_job_list, views.SAVED_JOB_LIST_SQL),
 }
 
 
@@ -73,6 +79,5 @@ def test_matches_reference_sql(spark, sf001, con, name):
 def test_runs_on_odd_rows(spark, odd_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys runs through."""
     modules = [companies, search, accounts, integrity]
-    from hirelake.operators import dashboards
     query = next(getattr(m, name) for m in [*modules, dashboards] if hasattr(m, name))
     query(spark, odd_dir).collect()
