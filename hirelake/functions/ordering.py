@@ -3,7 +3,8 @@
 * ``number_rows`` numbers every row of each group (or of the whole table).  A
   range shuffle on (group, order) splits a hot group over many partitions;
   each partition numbers its own rows and adds the row counts of the same
-  group in earlier partitions.  The offsets table has one row per
+  group in earlier partitions.  The tagged rows are checkpointed once, so
+  both uses see the same partition ids.  The offsets table has one row per
   (partition, group), so its window is bounded by the partition count, and
   adaptive execution decides at run time whether to broadcast it.
 * ``first_rows_per_group`` keeps the first n rows per group; Spark plans it
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.plans.outputs import materialize
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -32,10 +35,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     """
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    tagged = (df.repartitionByRange(*keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+    # The tags depend on partition ids, so they are computed once and read by
+    # both branches below (recomputing the range shuffle could place rows in
+    # other partitions).
+    tagged = materialize(df.repartitionByRange(*keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id()), "numbering")
     alias = {g: f"_g{i}" for i, g in enumerate(group)}
     counts = (tagged.groupBy("_part", *group)
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))

@@ -364,7 +364,7 @@ def receipts_from(settled: DataFrame, users: DataFrame, profiles: DataFrame) ->
     from hirelake.operators.companies import latest_profile
     new = settled.filter(F.col("newly_settled"))
     emails = users.select(F.col("id").alias("_uid"), "email")
-    names = latest_profile(profiles).select(F.col("user_id").alias("_pu"), "first_name")
+    names = latest_profile(profiles, ["first_name"]).select(F.col("user_id").alias("_pu"), "first_name")
     rows = (new.join(emails, new["user_id"] == emails["_uid"], "left")
             .join(names, new["user_id"] == names["_pu"], "left"))
     item = F.when(known_plan(F.col("plan_id")),

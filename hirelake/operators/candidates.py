@@ -24,9 +24,10 @@ def candidate_profiles(spark: SparkSession, source) -> DataFrame:
     the latest profile wins when a user has several.  No password hash."""
     t = catalog(spark, source)
     users = t.table("users").select(F.col("id").alias("user_id"), "email", "role")
-    prof = latest_profile(t.table("user_profiles")).select(
-        F.col("user_id").alias("_uid"), "first_name", "last_name", "headline", "location",
-        "expected_salary", "is_actively_looking", "preferred_job_type", "resume_template")
+    fields = ["first_name", "last_name", "headline", "location", "expected_salary",
+              "is_actively_looking", "preferred_job_type", "resume_template"]
+    prof = latest_profile(t.table("user_profiles"), fields).select(
+        F.col("user_id").alias("_uid"), *fields)
     return users.join(prof, users["user_id"] == prof["_uid"], "left").drop("_uid")
 
 
@@ -105,9 +106,9 @@ def build_resumes(spark: SparkSession, source) -> DataFrame:
                      ).alias("v")
         ))).alias("_exp"))
     users = t.table("users").select(F.col("id").alias("user_id"), "email")
-    prof = latest_profile(t.table("user_profiles")).select(
-        F.col("user_id").alias("_pu"), "first_name", "last_name", "headline", "summary",
-        "resume_template")
+    fields = ["first_name", "last_name", "headline", "summary", "resume_template"]
+    prof = latest_profile(t.table("user_profiles"), fields).select(
+        F.col("user_id").alias("_pu"), *fields)
     doc = (users.join(prof, users["user_id"] == prof["_pu"], "left")
            .join(skills, users["user_id"] == skills["_su"], "left")
            .join(experience, users["user_id"] == experience["_eu"], "left"))
@@ -205,7 +206,7 @@ def applicant_inbox(spark: SparkSession, source, job_id=None, status=None,
     paged = ordering.page_rows_per_group(
         rows, ["company_id"], [F.col("applied_at").desc_nulls_first(), F.col("id").asc()],
         page, limit)
-    names = latest_profile(t.table("user_profiles")).select(
+    names = latest_profile(t.table("user_profiles"), ["first_name", "last_name"]).select(
         F.col("user_id").alias("_pu"), "first_name", "last_name")
     out = paged.join(names, paged["candidate_id"] == names["_pu"], "left")
     return out.select("company_id", "position", F.col("id").alias("application_id"),

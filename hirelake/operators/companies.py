@@ -192,7 +192,7 @@ LEFT JOIN industries i ON i.id = c.industry_id
 def reviewer_names(reviews: DataFrame, profiles: DataFrame, anonymous_label: str) -> DataFrame:
     """Reviews with ``reviewer``: trimmed "first last" of the reviewer's profile,
     or the label when blank or without a profile."""
-    names = latest_profile(profiles).select(
+    names = latest_profile(profiles, ["first_name", "last_name"]).select(
         F.col("user_id").alias("_uid"), "first_name", "last_name")
     joined = reviews.join(names, reviews["user_id"] == names["_uid"], "left")
     full = F.trim(F.concat_ws(" ", F.col("first_name"), F.col("last_name")))
@@ -201,12 +201,13 @@ def reviewer_names(reviews: DataFrame, profiles: DataFrame, anonymous_label: str
     ).drop("_uid", "first_name", "last_name")
 
 
-def latest_profile(profiles: DataFrame) -> DataFrame:
-    """One profile per user_id: the latest updated_at, then the largest id."""
+def latest_profile(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One profile per user_id (the latest updated_at, then the largest id),
+    carrying only ``columns`` so the scan reads just those."""
+    wanted = [c for c in (columns or profiles.columns) if c != "user_id"]
     best = profiles.groupBy("user_id").agg(
-        F.max_by(F.struct(*profiles.columns),
-                 F.struct(F.col("updated_at"), F.col("id"))).alias("_p"))
-    return best.select("_p.*")
+        F.max_by(F.struct(*wanted), F.struct(F.col("updated_at"), F.col("id"))).alias("_p"))
+    return best.select("user_id", *[F.col("_p." + c).alias(c) for c in wanted])
 
 
 def public_reviews(spark: SparkSession, source, anonymous_label: str = "Anonymous") -> DataFrame:

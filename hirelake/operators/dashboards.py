@@ -60,7 +60,7 @@ def candidate_dashboards(spark: SparkSession, source) -> DataFrame:
     t = catalog(spark, source)
     users = t.table("users").filter(F.col("role") == "candidate").select(
         F.col("id").alias("user_id"))
-    prof = latest_profile(t.table("user_profiles")).select(
+    prof = latest_profile(t.table("user_profiles"), ["profile_completion", "is_actively_looking"]).select(
         F.col("user_id").alias("_pu"), "profile_completion", "is_actively_looking")
     apps = count_map(t.table("job_applications"), "candidate_id", "status",
                      "applications_by_status")

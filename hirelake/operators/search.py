@@ -159,7 +159,8 @@ def search_candidates(spark: SparkSession, source, location=None, experience_min
     with the sorted distinct names of their skills."""
     t = catalog(spark, source)
     users = t.table("users").filter((F.col("role") == "candidate") & (F.col("status") == "active"))
-    profiles = latest_profile(t.table("user_profiles")).filter(
+    profiles = latest_profile(t.table("user_profiles"), [
+        "is_actively_looking", "first_name", "location", "total_experience_years"]).filter(
         F.col("is_actively_looking") == F.lit(True))
     cond = F.lit(True)
     if not is_off(location):

@@ -23,6 +23,21 @@ def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
     return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the
+    session's checkpoint folder, else a written table in the work folder.
+
+    Used where one result feeds several branches that must see the very same
+    rows (for example values derived from partition ids)."""
+    from hirelake.session import new_output_dir
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     try:
         spark.read.json(f"{folder}/{COMMIT_MARKER}").limit(1).collect()
