@@ -61,8 +61,12 @@ def search_jobs(spark: SparkSession, source, search=None, location=None, industr
     order = [F.col("is_featured").desc_nulls_first(), F.col("created_at").desc_nulls_first(),
              F.col("id").asc()]
     page_jobs = ordering.page_rows(matches, order, page, limit)
-    companies = t.table("companies").select(F.col("id").alias("_cid"),
-                                            F.col("name").alias("company_name"))
+    # The page holds at most page*limit rows: broadcast its company ids to
+    # filter the companies table instead of shuffling it.
+    page_companies = F.broadcast(page_jobs.select(F.col("company_id").alias("_cid")).distinct())
+    companies = (t.table("companies").select(F.col("id").alias("_cid"),
+                                             F.col("name").alias("company_name"))
+                 .join(page_companies, "_cid", "left_semi"))
     named = page_jobs.join(companies, page_jobs["company_id"] == companies["_cid"], "left")
     named = with_industry_name(named, t.table("industries"))
     return named.select("position", "id", "title", "company_name", "industry_name", "location",
