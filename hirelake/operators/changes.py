@@ -271,7 +271,11 @@ def replay_application_status(apps: DataFrame, jobs: DataFrame, companies: DataF
     """Employers' status changes to applications of their own company's jobs; the
     last valid change per application sets status, note and updated_at."""
     ev = events.filter(F.col("kind") == "application_status")
+    # Only targeted applications need their company: reduce the (large)
+    # applications table to the event targets before joining jobs.
+    targets = ev.select(F.col("target_id").alias("_tid")).distinct()
     app_company = (apps.select(F.col("id").alias("_tid"), "job_id")
+                   .join(targets, "_tid", "left_semi")
                    .join(jobs.select(F.col("id").alias("job_id"), F.col("company_id").alias("_tc")),
                          "job_id", "inner").drop("job_id"))
     ev = _owned_target(ev, app_company, companies)
