@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 from hirelake.plans.outputs import materialize
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
                 name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n within each ``group`` following ``order``.

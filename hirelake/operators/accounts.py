@@ -22,7 +22,6 @@ from hirelake.sources.events import feed, with_reason
 SIGNUP_ROLES = ["candidate", "employer", "recruiter"]
 EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 STRONG_PASSWORD = r"(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
-CODE_SHAPE = r"^[0-9]{6}$"
 
 
 def normalise_email(c):

@@ -58,11 +58,6 @@ SANDBOX_SECRETS = GatewaySecrets(
     payu_key="payu-test-key", payu_salt="payu-test-salt-8e1b", ccavenue="ccav-test-key-0a9c")
 
 
-def plans_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        PLANS, "plan_id string, plan_amount int, plan_credits int, plan_job_limit int")
-
-
 def _plan_lookup(plan: Column, field: int):
     expr = None
     for row in PLANS:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import blank_to_null
-from hirelake.functions.values import as_bool, as_date, as_decimal, as_int, body, has_key
+from hirelake.functions.values import as_bool, as_date, as_decimal, as_int, body
 from hirelake.operators.companies import owner_company_table
 from hirelake.plans.outputs import write_tables
 from hirelake.session import new_output_dir
