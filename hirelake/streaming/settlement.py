@@ -1,12 +1,17 @@
 """Continuous payment settlement with exactly-once grants.
 
-Each micro-batch of callbacks is verified and settled against the orders
-snapshot left by the last committed batch (initially ``payment_orders``).
-The batch writes ``batches/<batch_id>/`` holding the new orders snapshot,
-subscriptions, wallets, receipts and rejects, with the commit marker last.
-A batch replayed after a failure finds its marker and does nothing, and
-because an order already 'success' ignores every later callback, a repeated
-or late callback can never credit twice.
+Each micro-batch of callbacks is verified, then settled against the current
+state of only the orders it names.  The batch writes its *changes* to
+``batches/<batch_id>/`` (changed orders, new subscriptions, credits added,
+receipts, rejects), with the commit marker last, so a batch costs what its
+callbacks touch, not the size of the orders table.
+
+Current state is derived from the committed batches: an order is the input
+row overlaid with its latest change, a wallet is the sum of its credits,
+a subscription is the user's latest one.  A batch replayed after a failure
+finds its marker and does nothing, and because an order already 'success'
+ignores every later callback, a repeated or late callback never credits
+twice.
 """
 
 from __future__ import annotations
@@ -26,15 +31,53 @@ from hirelake.streaming.common import DEFAULT_DEDUP_DELAY, event_stream, run_to_
 ORDER_COLUMNS = schemas.columns("payment_orders")
 
 
-def _previous_batch(spark: SparkSession, folder: str, batch_id: int) -> int | None:
-    """The largest committed batch id below ``batch_id`` (one listing job)."""
+def committed_batches(spark: SparkSession, folder: str, below: int | None = None) -> list[int]:
+    """Ids of the committed batches (one listing job; the list is one id per batch)."""
     try:
         markers = spark.read.json(f"{folder}/batches/*/{COMMIT_MARKER}")
     except AnalysisException:
-        return None
+        return []
     ids = markers.select(F.regexp_extract(F.input_file_name(), r"/batches/([0-9]+)/", 1)
-                         .cast("long").alias("b")).filter(F.col("b") < batch_id)
-    return ids.agg(F.max("b")).first()[0]
+                         .cast("long").alias("b")).distinct()
+    if below is not None:
+        ids = ids.filter(F.col("b") < below)
+    return sorted(r["b"] for r in ids.collect())
+
+
+def _changes(spark: SparkSession, folder: str, batches: list[int], name: str) -> DataFrame | None:
+    if not batches:
+        return None
+    return spark.read.parquet(*[f"{folder}/batches/{b}/{name}" for b in batches])
+
+
+def order_state(spark: SparkSession, t, folder: str, below: int | None = None) -> DataFrame:
+    """Every order with its latest committed change applied, and whether it was
+    settled by the stream (``newly_settled``)."""
+    base = (t.table("payment_orders").select(*ORDER_COLUMNS)
+            .withColumn("newly_settled", F.lit(False)).withColumn("batch_id", F.lit(-1).cast("long")))
+    changes = _changes(spark, folder, committed_batches(spark, folder, below), "order_changes")
+    if changes is None:
+        return base.drop("batch_id")
+    latest = base.unionByName(changes.select(*base.columns)).groupBy("order_id").agg(
+        F.max_by(F.struct(*[c for c in base.columns if c != "order_id"]), "batch_id").alias("_s"))
+    return latest.select("order_id", "_s.*").select(*ORDER_COLUMNS, "newly_settled")
+
+
+def wallet_state(spark: SparkSession, folder: str) -> DataFrame | None:
+    credits = _changes(spark, folder, committed_batches(spark, folder), "credits_added")
+    if credits is None:
+        return None
+    return credits.groupBy("user_id").agg(F.sum("balance").alias("balance"))
+
+
+def subscription_state(spark: SparkSession, folder: str) -> DataFrame | None:
+    subs = _changes(spark, folder, committed_batches(spark, folder), "new_subscriptions")
+    if subs is None:
+        return None
+    latest = subs.groupBy("user_id").agg(F.max_by(
+        F.struct(*[c for c in subs.columns if c != "user_id"]),
+        F.struct("started_at", "batch_id")).alias("_s"))
+    return latest.select("user_id", "_s.*").drop("batch_id")
 
 
 def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batch_id: int,
@@ -42,36 +85,23 @@ def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batc
     target = f"{folder}/batches/{batch_id}"
     if is_committed(spark, target):
         return
-    prior = _previous_batch(spark, folder, batch_id)
-    if prior is None:
-        orders = t.table("payment_orders").withColumn("newly_settled", F.lit(False))
-        subs = wallets = None
-    else:
-        base = f"{folder}/batches/{prior}"
-        orders = spark.read.parquet(f"{base}/payment_orders")
-        subs = spark.read.parquet(f"{base}/user_subscriptions")
-        wallets = spark.read.parquet(f"{base}/credit_wallets")
-    verified, unknown_gateway = verify_rows(callbacks, orders, secrets)
-    settled, _, unknown_order = settle(orders.select(*ORDER_COLUMNS), verified)
-    was_new = orders.select(F.col("order_id").alias("_o"), F.col("newly_settled").alias("_was"))
-    settled = settled.join(was_new, settled["order_id"] == was_new["_o"], "left")
-    batch_settled = settled  # newly_settled here means: settled by this batch
-    new_subs = subscriptions_from(batch_settled)
-    new_wallets = wallets_from(batch_settled)
-    receipts = receipts_from(batch_settled, t.table("users"), t.table("user_profiles"))
-    orders_out = settled.select(*ORDER_COLUMNS, (F.col("newly_settled")
-                                                 | F.coalesce(F.col("_was"), F.lit(False)))
-                                .alias("newly_settled"))
-    if subs is not None:
-        kept = subs.join(new_subs.select("user_id"), "user_id", "left_anti")
-        new_subs = kept.unionByName(new_subs)
-        new_wallets = (wallets.unionByName(new_wallets).groupBy("user_id")
-                       .agg(F.sum("balance").alias("balance")))
+    verified, unknown_gateway = verify_rows(callbacks, t.table("payment_orders"), secrets)
+    touched = verified.select(F.col("order_id").alias("_t")).distinct()
+    prior = order_state(spark, t, folder, below=batch_id).join(
+        touched, F.col("order_id") == F.col("_t"), "left_semi")
+    settled, _, unknown_order = settle(prior.select(*ORDER_COLUMNS), verified)
+    was = prior.select(F.col("order_id").alias("_o"), F.col("newly_settled").alias("_was"))
+    now = settled.join(was, settled["order_id"] == was["_o"], "left")
+    changed = now.select(
+        *ORDER_COLUMNS,
+        (F.col("newly_settled") | F.coalesce(F.col("_was"), F.lit(False))).alias("newly_settled"),
+        F.lit(batch_id).cast("long").alias("batch_id"))
     write_tables(spark, target, {
-        "payment_orders": orders_out,
-        "user_subscriptions": new_subs,
-        "credit_wallets": new_wallets,
-        "receipts": receipts,
+        "order_changes": changed,
+        "new_subscriptions": subscriptions_from(now).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")),
+        "credits_added": wallets_from(now),
+        "receipts": receipts_from(now, t.table("users"), t.table("user_profiles")),
         "rejects": unknown_gateway.select("seq", "gateway", "reason").unionByName(
             unknown_order.select("seq", "gateway", "reason")),
     }, mode="overwrite")
@@ -93,20 +123,11 @@ def start_settlement(spark: SparkSession, source, folder: str,
             .trigger(availableNow=True).start())
 
 
-def current_orders(spark: SparkSession, source, folder: str) -> DataFrame:
-    """The orders snapshot of the last committed batch (inputs if none ran)."""
-    last = _previous_batch(spark, folder, 1 << 62)
-    if last is None:
-        return catalog(spark, source).table("payment_orders").withColumn(
-            "newly_settled", F.lit(False))
-    return spark.read.parquet(f"{folder}/batches/{last}/payment_orders")
-
-
 def stream_settlement(spark: SparkSession, source, out: str | None = None,
                       secrets: GatewaySecrets = SANDBOX_SECRETS,
                       events_path: str | None = None) -> DataFrame:
-    """Settle everything that has arrived and return the orders' final state."""
+    """Settle everything that has arrived and return every order's state."""
     folder = new_output_dir(spark, "stream_settlement", out)
     run_to_end(start_settlement(spark, source, folder, secrets, events_path))
-    return current_orders(spark, source, folder).select(
+    return order_state(spark, catalog(spark, source), folder).select(
         "order_id", "user_id", "status", "gateway_txn_id", "gateway_status", "newly_settled")

@@ -8,7 +8,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from hirelake.operators import billing
 from hirelake.sources.catalog import Catalog
@@ -85,17 +84,21 @@ def test_settlement_stream_equals_batch_and_credits_once(spark):
     _write_parts(spark, log, [second], start=1)
     run_to_end(settlement.start_settlement(spark, t, out, SECRETS, events_path=log + "/*"))
     streamed = {r["order_id"]: (r["status"], r["gateway_txn_id"], r["newly_settled"])
-                for r in settlement.current_orders(spark, t, out).collect()}
+                for r in settlement.order_state(spark, t, out).collect()}
     verified, _ = billing.verify_rows(events_df(spark, first + second[:2]), _orders(spark),
                                       SECRETS)
     batch, _, _ = billing.settle(_orders(spark), verified)
     want = {r["order_id"]: (r["status"], r["gateway_txn_id"], r["newly_settled"])
             for r in batch.collect()}
     assert streamed == want
-    last = settlement._previous_batch(spark, out, 1 << 62)
-    wallets = spark.read.parquet(f"{out}/batches/{last}/credit_wallets")
+    batches = settlement.committed_batches(spark, out)
+    assert len(batches) >= 2       # watermark-only micro-batches may commit as well
+    wallets = settlement.wallet_state(spark, out)
     assert {r["user_id"]: r["balance"] for r in wallets.collect()} == {"u1": 10}
-    assert Decimal("999.00") in [r["amount"] for r in spark.read.parquet(
-        f"{out}/batches/0/receipts").collect()]
-    assert spark.read.parquet(f"{out}/batches/{last}/user_subscriptions").filter(
-        F.col("user_id") == "u1").count() == 1
+    receipts = spark.read.parquet(*[f"{out}/batches/{b}/receipts" for b in batches])
+    assert [r["amount"] for r in receipts.collect()] == [Decimal("999.00")]
+    subs = settlement.subscription_state(spark, out)
+    assert [(r["user_id"], r["plan_id"]) for r in subs.collect()] == [("u1", "basic")]
+    # A batch rewrites only the orders its callbacks name (O1 and O5 here).
+    for b in batches:
+        assert spark.read.parquet(f"{out}/batches/{b}/order_changes").count() <= 2
