@@ -2,8 +2,8 @@
 
 Signup screening, provider-login resolution and token status are windows
 and aggregates.  One-time-code attempts depend on which codes earlier
-attempts consumed (a stack per (email, type)), so that replay alone runs in
-Python, per key, with ``applyInPandas``.
+attempts consumed (a stack per (email, type)); only the events that can
+change that stack are replayed in Python, per key, with ``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -159,50 +159,95 @@ def resolve_identities(spark: SparkSession, source, out: str | None = None) -> D
 
 # --- one-time codes ------------------------------------------------------------------------
 
-OTP_OUT = "seq long, email string, type string, outcome string, used_code_seq long"
+REPLAY_OUT = ("seq long, email string, type string, outcome string, used_code_seq long, "
+              "is_attempt boolean, has_code boolean, top_expires timestamp")
+CODE_SHAPE = r"^[0-9]{6}$"
 
 
 def audit_codes(events: DataFrame) -> DataFrame:
-    """One outcome per attempt, replayed per (email, type).
-
-    The replay is defined inside this function so that it ships to Python
-    workers by value, without the library installed there."""
-
-    def replay(events: pd.DataFrame) -> pd.DataFrame:
-        """Replay one (email, type) in seq order against a stack of unused codes."""
-        events = events.sort_values("seq", kind="stable")
+    """One outcome per code attempt: (seq, email, type, outcome, used_code_seq).
+
+    Only two kinds of events change the stack of unused codes of an (email,
+    type): issues, and attempts whose code equals a code issued to it earlier
+    (only those can consume one).  Those alone are replayed in order per key;
+    every other attempt (a brute-force guess, say) cannot change the stack, so
+    its outcome comes from an as-of lookup of the replayed stack top in a JVM
+    window, and a key flooded with guesses never goes through Python.  The
+    replay is defined inside this function so it ships to Python workers by
+    value."""
+
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        """Replay one (email, type) in seq order against a stack of unused codes;
+        emit each attempt's outcome and the stack top after every event."""
+        rows = rows.sort_values("seq", kind="stable")
         unused: list[tuple[int, str, object]] = []   # (issue seq, code, expires_at), newest last
         out = []
-        for row in events.itertuples(index=False):
+        for row in rows.itertuples(index=False):
             if row.kind == "otp_issued":
                 if row.type == "password_reset":
                     unused.clear()
                 unused.append((row.seq, row.code, row.expires_at))
-                continue
-            otp = row.otp if isinstance(row.otp, str) else None
-            used = None
-            if otp is None or len(otp) != 6 or not otp.isdigit() or not otp.isascii():
-                outcome = "malformed"
-            elif not unused:
-                outcome = "not_found"
             else:
-                issue_seq, code, expires_at = unused[-1]
-                if expires_at is None or pd.isna(expires_at) or row.received_at > expires_at:
-                    outcome = "expired"
-                elif otp != code:
-                    outcome = "invalid"
+                used = None
+                if not unused:
+                    outcome = "not_found"
                 else:
-                    outcome = "ok"
-                    used = issue_seq
-                    unused.pop()
-            out.append((row.seq, row.email, row.type, outcome, used))
-        return pd.DataFrame(out, columns=["seq", "email", "type", "outcome", "used_code_seq"])
-
+                    issue_seq, code, expires_at = unused[-1]
+                    if expires_at is None or pd.isna(expires_at) or row.received_at > expires_at:
+                        outcome = "expired"
+                    elif row.otp != code:
+                        outcome = "invalid"
+                    else:
+                        outcome = "ok"
+                        used = issue_seq
+                        unused.pop()
+                out.append((row.seq, row.email, row.type, outcome, used, True, None, None))
+            top = unused[-1] if unused else None
+            out.append((row.seq, row.email, row.type, None, None, False, top is not None,
+                        top[2] if top else None))
+        return pd.DataFrame(out, columns=["seq", "email", "type", "outcome", "used_code_seq",
+                                          "is_attempt", "has_code", "top_expires"])
+
+    cols = ["seq", "kind", "received_at", "email", "type", "code", "otp", "expires_at"]
     ev = events.filter(F.col("kind").isin("otp_issued", "otp_attempt")).select(
         "seq", "kind", "received_at", body("email").alias("email"), body("type").alias("type"),
         body("code").alias("code"), body("otp").alias("otp"),
         as_timestamp(body("expires_at")).alias("expires_at"))
-    return ev.groupBy("email", "type").applyInPandas(replay, OTP_OUT)
+    issues = ev.filter(F.col("kind") == "otp_issued")
+    attempts = ev.filter(F.col("kind") == "otp_attempt")
+    formed = F.coalesce(F.col("otp").rlike(CODE_SHAPE), F.lit(False))
+    malformed = attempts.filter(~formed).select(
+        "seq", "email", "type", F.lit("malformed").alias("outcome"),
+        F.lit(None).cast("long").alias("used_code_seq"))
+    attempts = attempts.filter(formed)
+    issued = issues.select(F.col("email").alias("_e"), F.col("type").alias("_t"),
+                           F.col("code").alias("_c"), F.col("seq").alias("_iseq"))
+    can_consume = attempts.join(
+        issued, attempts["email"].eqNullSafe(issued["_e"]) & attempts["type"].eqNullSafe(issued["_t"])
+        & (attempts["otp"] == issued["_c"]) & (issued["_iseq"] < attempts["seq"]), "left_semi")
+    replayed = (issues.select(*cols).unionByName(can_consume.select(*cols))
+                .groupBy("email", "type").applyInPandas(replay, REPLAY_OUT))
+    decided = replayed.filter("is_attempt").select("seq", "email", "type", "outcome",
+                                                   "used_code_seq")
+    timeline = replayed.filter(~F.col("is_attempt")).select(
+        "seq", "email", "type", "has_code", "top_expires",
+        F.lit(None).cast("timestamp").alias("received_at"), F.lit(False).alias("_attempt"))
+    guesses = attempts.join(can_consume.select("seq"), "seq", "left_anti").select(
+        "seq", "email", "type", F.lit(None).cast("boolean").alias("has_code"),
+        F.lit(None).cast("timestamp").alias("top_expires"), "received_at",
+        F.lit(True).alias("_attempt"))
+    upto = Window.partitionBy("email", "type").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    top = F.last(F.when(~F.col("_attempt"), F.struct("has_code", "top_expires")),
+                 ignorenulls=True).over(upto)
+    looked = timeline.unionByName(guesses).withColumn("_top", top).filter("_attempt")
+    outcome = (F.when(~F.coalesce(F.col("_top.has_code"), F.lit(False)), "not_found")
+               .when(F.col("_top.top_expires").isNull()
+                     | (F.col("received_at") > F.col("_top.top_expires")), "expired")
+               .otherwise("invalid"))
+    judged = looked.select("seq", "email", "type", outcome.alias("outcome"),
+                           F.lit(None).cast("long").alias("used_code_seq"))
+    return malformed.unionByName(decided).unionByName(judged)
 
 
 def audit_otp_attempts(spark: SparkSession, source, out: str | None = None) -> DataFrame:

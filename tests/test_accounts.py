@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from hirelake.operators import accounts
 from tests.events import at, event, events_df, table
 
@@ -118,3 +123,53 @@ def test_token_status(spark):
     # h1 revoked; h2, h4 voided by the reset; h3's user is suspended; h5's
     # revocation arrives after the instant asked about.
     assert got == {"h1": False, "h2": False, "h3": False, "h4": False, "h5": True}
+
+
+def sequential_codes(rows):
+    """Plain model: one stack of unused codes per (email, type), replayed in seq order."""
+    stacks, out = {}, {}
+    for seq, received, _, kind, _, _, _, body in sorted(rows, key=lambda r: r[0]):
+        key = (body.get("email"), body.get("type"))
+        stack = stacks.setdefault(key, [])
+        if kind == "otp_issued":
+            if key[1] == "password_reset":
+                stack.clear()
+            stack.append((body["code"], dt.datetime.fromisoformat(body["expires_at"])
+                          .replace(tzinfo=None)))
+            continue
+        otp = body.get("otp") or ""
+        if len(otp) != 6 or not otp.isdigit():
+            out[seq] = "malformed"
+        elif not stack:
+            out[seq] = "not_found"
+        elif received > stack[-1][1]:
+            out[seq] = "expired"
+        elif otp != stack[-1][0]:
+            out[seq] = "invalid"
+        else:
+            out[seq] = "ok"
+            stack.pop()
+    return out
+
+
+code_events = st.lists(st.tuples(
+    st.sampled_from(["otp_issued", "otp_attempt"]),
+    st.sampled_from(["a@x.test", "b@x.test"]),
+    st.sampled_from(["email_verification", "password_reset"]),
+    st.sampled_from(["111111", "222222", "333333", "12ab56"]),
+    st.integers(min_value=1, max_value=30)), max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ops=code_events)
+def test_code_audit_equals_sequential_model(spark, ops):
+    rows = []
+    for i, (kind, email, typ, code, life) in enumerate(ops, 1):
+        if kind == "otp_issued":
+            body = {"email": email, "type": typ, "code": code,
+                    "expires_at": at(i + life).isoformat() + "+00:00"}
+        else:
+            body = {"email": email, "type": typ, "otp": code}
+        rows.append(event(i, kind, body=body))
+    got = {r["seq"]: r["outcome"] for r in accounts.audit_codes(events_df(spark, rows)).collect()}
+    assert got == sequential_codes(rows)
