@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.values import as_timestamp, body
 from hirelake.operators.changes import event_uuid
-from hirelake.plans.outputs import write_tables
+from hirelake.plans.outputs import materialize, write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
 from hirelake.sources.events import feed, with_reason
@@ -209,10 +209,12 @@ def audit_codes(events: DataFrame) -> DataFrame:
                                           "is_attempt", "has_code", "top_expires"])
 
     cols = ["seq", "kind", "received_at", "email", "type", "code", "otp", "expires_at"]
-    ev = events.filter(F.col("kind").isin("otp_issued", "otp_attempt")).select(
+    # Both branches below read the typed events and the replay result; each is
+    # computed once.
+    ev = materialize(events.filter(F.col("kind").isin("otp_issued", "otp_attempt")).select(
         "seq", "kind", "received_at", body("email").alias("email"), body("type").alias("type"),
         body("code").alias("code"), body("otp").alias("otp"),
-        as_timestamp(body("expires_at")).alias("expires_at"))
+        as_timestamp(body("expires_at")).alias("expires_at")), "code_events")
     issues = ev.filter(F.col("kind") == "otp_issued")
     attempts = ev.filter(F.col("kind") == "otp_attempt")
     formed = F.coalesce(F.col("otp").rlike(CODE_SHAPE), F.lit(False))
@@ -225,8 +227,9 @@ def audit_codes(events: DataFrame) -> DataFrame:
     can_consume = attempts.join(
         issued, attempts["email"].eqNullSafe(issued["_e"]) & attempts["type"].eqNullSafe(issued["_t"])
         & (attempts["otp"] == issued["_c"]) & (issued["_iseq"] < attempts["seq"]), "left_semi")
-    replayed = (issues.select(*cols).unionByName(can_consume.select(*cols))
-                .groupBy("email", "type").applyInPandas(replay, REPLAY_OUT))
+    replayed = materialize(issues.select(*cols).unionByName(can_consume.select(*cols))
+                           .groupBy("email", "type").applyInPandas(replay, REPLAY_OUT),
+                           "code_replay")
     decided = replayed.filter("is_attempt").select("seq", "email", "type", "outcome",
                                                    "used_code_seq")
     timeline = replayed.filter(~F.col("is_attempt")).select(
@@ -253,7 +256,7 @@ def audit_codes(events: DataFrame) -> DataFrame:
 def audit_otp_attempts(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Judge every code attempt against the newest unused code of its user and type."""
     t = catalog(spark, source)
-    audited = audit_codes(feed(t, "otp_issued", "otp_attempt"))
+    audited = materialize(audit_codes(feed(t, "otp_issued", "otp_attempt")), "code_attempts")
     users = t.table("users")
     verified = audited.filter((F.col("outcome") == "ok") & (F.col("type") == "email_verification"))
     newly_verified = users.join(verified.select(F.col("email").alias("_e")).distinct(),

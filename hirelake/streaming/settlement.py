@@ -85,13 +85,21 @@ def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batc
     target = f"{folder}/batches/{batch_id}"
     if is_committed(spark, target):
         return
+    # Every output of the batch reads the batch and its settlement; keep both
+    # for the duration of this handler instead of recomputing the stream source.
+    callbacks = callbacks.persist()
+    if callbacks.isEmpty():
+        # A micro-batch that only advances the watermark changes nothing.
+        callbacks.unpersist()
+        return
     verified, unknown_gateway = verify_rows(callbacks, t.table("payment_orders"), secrets)
+    verified = verified.persist()
     touched = verified.select(F.col("order_id").alias("_t")).distinct()
     prior = order_state(spark, t, folder, below=batch_id).join(
         touched, F.col("order_id") == F.col("_t"), "left_semi")
     settled, _, unknown_order = settle(prior.select(*ORDER_COLUMNS), verified)
     was = prior.select(F.col("order_id").alias("_o"), F.col("newly_settled").alias("_was"))
-    now = settled.join(was, settled["order_id"] == was["_o"], "left")
+    now = settled.join(was, settled["order_id"] == was["_o"], "left").persist()
     changed = now.select(
         *ORDER_COLUMNS,
         (F.col("newly_settled") | F.coalesce(F.col("_was"), F.lit(False))).alias("newly_settled"),
@@ -105,6 +113,8 @@ def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batc
         "rejects": unknown_gateway.select("seq", "gateway", "reason").unionByName(
             unknown_order.select("seq", "gateway", "reason")),
     }, mode="overwrite")
+    for df in (now, verified, callbacks):
+        df.unpersist()
 
 
 def start_settlement(spark: SparkSession, source, folder: str,
