@@ -146,3 +146,57 @@ def cascade_delete_companies(spark: SparkSession, source, company_ids: DataFrame
             F.lit(name).alias("table"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def _col_or_null(df: DataFrame, name: str, kind: str = "string"):
+    """A legacy column when the frame has it, else NULL (absent legacy columns)."""
+    return F.col(name) if name in df.columns else F.lit(None).cast(kind)
+
+
+def backfill_education(df: DataFrame) -> DataFrame:
+    """Fill education rows from legacy columns: owner, institution (both
+    spellings), qualification, years from dates and grade as text.  Only rows
+    missing an owner or an institution change; every value reads the old row."""
+    guard = (F.col("user_id").isNull() | F.col("institution").isNull()
+             | F.col("university_college").isNull())
+    legacy_name = _col_or_null(df, "institution_name")
+    legacy_grade = _col_or_null(df, "grade_percentage", "decimal(10,2)").cast("string")
+    start = F.year(_col_or_null(df, "start_date", "date"))
+    end = F.year(_col_or_null(df, "end_date", "date"))
+    filled = {
+        "user_id": F.coalesce(F.col("user_id"), _col_or_null(df, "candidate_id")),
+        "institution": F.coalesce(F.col("institution"), legacy_name),
+        "university_college": F.coalesce(F.col("university_college"), legacy_name),
+        "highest_qualification": F.coalesce(F.col("highest_qualification"), F.col("degree")),
+        "start_year": F.coalesce(F.col("start_year"), start),
+        "end_year": F.coalesce(F.col("end_year"), end),
+        "passing_year": F.coalesce(F.col("passing_year"), end),
+        "is_current": F.coalesce(F.col("is_current"),
+                                 _col_or_null(df, "is_currently_studying", "boolean")),
+        "grade": F.coalesce(F.col("grade"), legacy_grade),
+        "percentage_cgpa": F.coalesce(F.col("percentage_cgpa"), legacy_grade),
+    }
+    return df.withColumns({c: F.when(guard, v).otherwise(F.col(c)) for c, v in filled.items()})
+
+
+def backfill_skills_and_certifications(df: DataFrame, kind: str, as_of) -> DataFrame:
+    """Fill legacy skill or certification rows.  Skills: owner from
+    candidate_id, created_at from added_at, else ``as_of``.  Certifications:
+    owner, name from certification_name, updated_at from created_at, else
+    ``as_of``.  Only rows missing one of those targets change."""
+    now = F.lit(as_of).cast("timestamp")
+    owner = F.coalesce(F.col("user_id"), _col_or_null(df, "candidate_id"))
+    if kind == "skills":
+        guard = F.col("user_id").isNull() | F.col("created_at").isNull()
+        filled = {"user_id": owner,
+                  "created_at": F.coalesce(F.col("created_at"),
+                                           _col_or_null(df, "added_at", "timestamp"), now)}
+    elif kind == "certifications":
+        guard = (F.col("user_id").isNull() | F.col("name").isNull()
+                 | F.col("updated_at").isNull())
+        filled = {"user_id": owner,
+                  "name": F.coalesce(F.col("name"), _col_or_null(df, "certification_name")),
+                  "updated_at": F.coalesce(F.col("updated_at"), F.col("created_at"), now)}
+    else:
+        raise ValueError(f"unknown kind {kind!r}: skills or certifications")
+    return df.withColumns({c: F.when(guard, v).otherwise(F.col(c)) for c, v in filled.items()})
