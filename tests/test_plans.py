@@ -41,11 +41,13 @@ def test_no_cartesian_or_python(spark, sf001, name, fn):
         assert python_node not in plan
 
 
-def test_only_code_audit_runs_python(spark, sf001):
+def test_code_guesses_are_judged_in_the_jvm(spark, sf001):
+    """The per-address Python replay is computed (and checkpointed) up front;
+    what remains, judging guesses, is a JVM window."""
     from hirelake.sources.catalog import catalog
     from hirelake.sources.events import feed
     plan = _plan(accounts.audit_codes(feed(catalog(spark, sf001), "otp_issued", "otp_attempt")))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "FlatMapGroupsInPandas" not in plan and "Window" in plan
 
 
 def test_search_pushes_filter_and_prunes(spark, sf001):
