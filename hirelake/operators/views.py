@@ -4,7 +4,7 @@ About a tenth of all events are views of one hot job, so every count here is
 a grouped aggregate with map-side partial aggregation (the hot job arrives
 at its reducer as one partial count per map task).  Distinct viewers use
 HyperLogLog++ (``approx_count_distinct``), whose sketches merge partially
-as well; exact distinct counts are only used where the contract needs them.
+as well; exact distinct counts are only used where a result must be exact.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
 from hirelake.sources.events import feed
 
-# Relative standard error for the distinct-viewer sketch (contract bound: 2%).
+# Relative standard error of the distinct-viewer sketch (dashboards accept up to 2%).
 VIEWER_SKETCH_RSD = 0.01
 
 
