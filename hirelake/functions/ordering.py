@@ -88,3 +88,19 @@ def page_rows(df: DataFrame, order: Sequence[Column], page: int, limit: int,
         return top_rows(df, order, 0, name)
     head = top_rows(df, order, page * limit, name)
     return head.filter(F.col(name) > (page - 1) * limit)
+
+
+def attach_group_values(df: DataFrame, keys: Sequence[str], values: dict[str, Column]
+                        ) -> DataFrame:
+    """Each row with aggregates over the rows sharing its key (NULL keys form a
+    group), e.g. the first seq of a key.  A grouped aggregate, reduced on the map
+    side, is joined back on the key, so even a hot key is never buffered whole in
+    one task the way a window over the key would be."""
+    alias = {k: f"_key{i}" for i, k in enumerate(keys)}
+    grouped = df.groupBy(*[F.col(k).alias(a) for k, a in alias.items()]).agg(
+        *[v.alias(name) for name, v in values.items()])
+    cond = None
+    for k, a in alias.items():
+        c = df[k].eqNullSafe(grouped[a])
+        cond = c if cond is None else cond & c
+    return df.join(grouped, cond, "left").drop(*alias.values())

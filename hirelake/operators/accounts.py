@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.functions.ordering import attach_group_values
 from hirelake.functions.values import as_timestamp, body
 from hirelake.operators.changes import event_uuid
 from hirelake.plans.outputs import materialize, write_tables
@@ -46,8 +47,7 @@ def screen(users: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     ev = ev.join(taken_by_users, ev["email"] == taken_by_users["_taken"], "left")
     in_users = F.col("_taken").isNotNull()
     clean = ~F.col("_bad_email") & ~F.col("_bad_role") & ~F.col("_weak") & ~in_users
-    first_clean = F.min(F.when(clean, F.col("seq"))).over(Window.partitionBy("email"))
-    ev = ev.withColumn("_first", first_clean)
+    ev = attach_group_values(ev, ["email"], {"_first": F.min(F.when(clean, F.col("seq")))})
     taken = in_users | (F.col("_first").isNotNull() & (F.col("seq") > F.col("_first")))
     reasons = F.array_compact(F.array(
         F.when(F.col("_bad_email"), F.lit("bad_email")), F.when(F.col("_bad_role"), F.lit("bad_role")),
@@ -115,13 +115,12 @@ def resolve(users: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     ev = ev.filter(ok).select("seq", "received_at", body("provider").alias("provider"),
                               body("provider_id").alias("provider_id"), email.alias("email"),
                               body("name").alias("name"), body("role").alias("_role"))
-    key_rank = F.row_number().over(Window.partitionBy("provider", "provider_id").orderBy("seq"))
-    ev = ev.withColumn("_known", key_rank > 1)
+    ev = attach_group_values(ev, ["provider", "provider_id"], {"_key_first": F.min("seq")})
+    ev = ev.withColumn("_known", F.col("seq") > F.col("_key_first"))
     existing = users.select(F.col("email").alias("_ue")).distinct()
     ev = ev.join(existing, ev["email"] == existing["_ue"], "left")
     fresh = ~F.col("_known")
-    first_fresh = F.min(F.when(fresh, F.col("seq"))).over(Window.partitionBy("email"))
-    ev = ev.withColumn("_first_fresh", first_fresh)
+    ev = attach_group_values(ev, ["email"], {"_first_fresh": F.min(F.when(fresh, F.col("seq")))})
     outcome = (F.when(F.col("_known"), "known")
                .when(F.col("_ue").isNotNull() | (F.col("seq") > F.col("_first_fresh")), "linked")
                .otherwise("created"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import ordering
+from hirelake.functions.ordering import attach_group_values
 from hirelake.functions.crypto import aes128_cbc_zero_iv_decrypt, hmac_sha256_hex
 from hirelake.functions.text import capitalize_first
 from hirelake.functions.values import DIGITS_TEXT, body
@@ -277,10 +278,10 @@ def settle(orders: DataFrame, verified: DataFrame) -> tuple[DataFrame, DataFrame
     rejects = with_reason(cb.filter(F.col("_oid").isNull()), "unknown_order").drop(
         "_oid", "_prior")
     cb = cb.filter(F.col("_oid").isNotNull())
-    per_order = Window.partitionBy("order_id")
-    first_ok_seq = F.min(F.when(F.col("is_success"), F.col("seq"))).over(per_order)
+    cb = attach_group_values(cb, ["order_id"],
+                             {"_first_ok": F.min(F.when(F.col("is_success"), F.col("seq")))})
     already = F.coalesce(F.col("_prior") == "success", F.lit(False))
-    outcomes = cb.withColumn("_first_ok", first_ok_seq).withColumn(
+    outcomes = cb.withColumn(
         "outcome",
         F.when(already, "duplicate")
         .when(F.col("_first_ok").isNotNull() & (F.col("seq") > F.col("_first_ok")), "duplicate")

@@ -17,9 +17,10 @@ derived from the event's seq, so a replay produces the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.ordering import attach_group_values
 from hirelake.functions.text import blank_to_null
 from hirelake.functions.values import as_bool, as_date, as_decimal, as_int, body
 from hirelake.operators.companies import owner_company_table
@@ -75,9 +76,8 @@ def replay_saved_jobs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     ev = events.filter(F.col("kind").isin("job_save", "job_unsave"))
     good, rejects = _split(ev, F.col("actor_id").isNotNull() & F.col("target_id").isNotNull(),
                            F.lit("missing_user_or_job"))
-    pair = Window.partitionBy("actor_id", "target_id")
-    last_unsave = F.max(F.when(F.col("kind") == "job_unsave", F.col("seq"))).over(pair)
-    live = (good.withColumn("_last_unsave", last_unsave)
+    last_unsave = F.max(F.when(F.col("kind") == "job_unsave", F.col("seq")))
+    live = (attach_group_values(good, ["actor_id", "target_id"], {"_last_unsave": last_unsave})
             .filter((F.col("kind") == "job_save")
                     & (F.col("_last_unsave").isNull() | (F.col("seq") > F.col("_last_unsave")))))
     saved = live.groupBy(F.col("actor_id").alias("user_id"), F.col("target_id").alias("job_id")
@@ -225,15 +225,14 @@ def replay_application_submits(apps: DataFrame, jobs: DataFrame, events: DataFra
     ev = events.filter(F.col("kind") == "application_submit")
     job_ids = jobs.select(F.col("id").alias("_jid")).distinct()
     ev = ev.join(job_ids, ev["target_id"] == job_ids["_jid"], "left")
-    first = Window.partitionBy("actor_id", "target_id").orderBy("seq")
-    ev = ev.withColumn("_rank", F.row_number().over(first))
+    ev = attach_group_values(ev, ["actor_id", "target_id"], {"_first": F.min("seq")})
     existing = apps.select(F.col("candidate_id").alias("_c"), F.col("job_id").alias("_j")
                            ).distinct()
     ev = ev.join(existing, (ev["actor_id"] == existing["_c"]) & (ev["target_id"] == existing["_j"]),
                  "left")
     reason = (F.when(F.col("actor_id").isNull(), "missing_user")
               .when(F.col("_jid").isNull(), "unknown_job")
-              .when((F.col("_rank") > 1) | F.col("_c").isNotNull(), "duplicate"))
+              .when((F.col("seq") > F.col("_first")) | F.col("_c").isNotNull(), "duplicate"))
     good, rejects = _split(ev, reason.isNull(), reason)
     new = good.select(
         event_uuid("application").alias("id"), F.col("actor_id").alias("candidate_id"),
@@ -241,7 +240,7 @@ def replay_application_submits(apps: DataFrame, jobs: DataFrame, events: DataFra
         body("cover_letter").alias("cover_letter"),
         F.lit(None).cast("string").alias("employer_note"),
         F.col("received_at").alias("applied_at"), F.col("received_at").alias("updated_at"))
-    return apps.unionByName(new), rejects.drop("_jid", "_rank", "_c", "_j")
+    return apps.unionByName(new), rejects.drop("_jid", "_first", "_c", "_j")
 
 
 def submit_applications(spark: SparkSession, source, out: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ valid update wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.ordering import attach_group_values
 from hirelake.operators.changes import event_uuid
 
 # Editable fields per section, and which of them are dates.
@@ -83,15 +84,14 @@ def apply_section_changes(rows: DataFrame, changes: DataFrame, section: str
     inserts = cleaned.filter(op == "insert").withColumn("_new_id", event_uuid(section))
     if section == "languages":
         existing = rows.select(F.col("user_id").alias("actor_id"), "language").distinct()
-        first = Window.partitionBy("actor_id", "language").orderBy("seq")
-        ranked = (inserts.join(existing.withColumn("_exists", F.lit(True)),
-                               ["actor_id", "language"], "left")
-                  .withColumn("_rank", F.row_number().over(first)))
-        dup = F.col("_exists").isNotNull() | (F.col("_rank") > 1)
+        ranked = attach_group_values(
+            inserts.join(existing.withColumn("_exists", F.lit(True)), ["actor_id", "language"],
+                         "left"), ["actor_id", "language"], {"_first": F.min("seq")})
+        dup = F.col("_exists").isNotNull() | (F.col("seq") > F.col("_first"))
         rejects = rejects.unionByName(
-            ranked.filter(dup).drop("_exists", "_rank", "_new_id")
+            ranked.filter(dup).drop("_exists", "_first", "_new_id")
             .withColumn("reason", F.lit("duplicate_language")))
-        inserts = ranked.filter(~dup).drop("_exists", "_rank")
+        inserts = ranked.filter(~dup).drop("_exists", "_first")
     new_rows = inserts.select(*[
         F.col("_new_id").alias(c) if c == "id" else
         F.col("actor_id").alias(c) if c == "user_id" else
