@@ -50,12 +50,32 @@ def _changes(spark: SparkSession, folder: str, batches: list[int], name: str) ->
     return spark.read.parquet(*[f"{folder}/batches/{b}/{name}" for b in batches])
 
 
+def latest_compaction(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
+    """The newest compaction covering only batches below ``below`` (or any)."""
+    try:
+        markers = spark.read.json(f"{folder}/compacted/*/{COMMIT_MARKER}")
+    except AnalysisException:
+        return None
+    ids = markers.select(F.regexp_extract(F.input_file_name(), r"/compacted/([0-9]+)/", 1)
+                         .cast("long").alias("b"))
+    if below is not None:
+        ids = ids.filter(F.col("b") < below)
+    return ids.agg(F.max("b")).first()[0]
+
+
 def order_state(spark: SparkSession, t, folder: str, below: int | None = None) -> DataFrame:
     """Every order with its latest committed change applied, and whether it was
-    settled by the stream (``newly_settled``)."""
-    base = (t.table("payment_orders").select(*ORDER_COLUMNS)
-            .withColumn("newly_settled", F.lit(False)).withColumn("batch_id", F.lit(-1).cast("long")))
-    changes = _changes(spark, folder, committed_batches(spark, folder, below), "order_changes")
+    settled by the stream (``newly_settled``).  Starts from the newest
+    compaction, so only later batches are read."""
+    upto = latest_compaction(spark, folder, below)
+    if upto is None:
+        base = t.table("payment_orders").select(*ORDER_COLUMNS).withColumn(
+            "newly_settled", F.lit(False))
+    else:
+        base = spark.read.parquet(f"{folder}/compacted/{upto}/orders")
+    base = base.withColumn("batch_id", F.lit(-1).cast("long"))
+    later = [b for b in committed_batches(spark, folder, below) if upto is None or b > upto]
+    changes = _changes(spark, folder, later, "order_changes")
     if changes is None:
         return base.drop("batch_id")
     latest = base.unionByName(changes.select(*base.columns)).groupBy("order_id").agg(
@@ -64,20 +84,54 @@ def order_state(spark: SparkSession, t, folder: str, below: int | None = None) -
 
 
 def wallet_state(spark: SparkSession, folder: str) -> DataFrame | None:
-    credits = _changes(spark, folder, committed_batches(spark, folder), "credits_added")
-    if credits is None:
+    upto = latest_compaction(spark, folder)
+    parts = [] if upto is None else [spark.read.parquet(f"{folder}/compacted/{upto}/wallets")]
+    later = [b for b in committed_batches(spark, folder) if upto is None or b > upto]
+    credits = _changes(spark, folder, later, "credits_added")
+    if credits is not None:
+        parts.append(credits.select("user_id", "balance"))
+    if not parts:
         return None
-    return credits.groupBy("user_id").agg(F.sum("balance").alias("balance"))
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merged.groupBy("user_id").agg(F.sum("balance").alias("balance"))
 
 
 def subscription_state(spark: SparkSession, folder: str) -> DataFrame | None:
-    subs = _changes(spark, folder, committed_batches(spark, folder), "new_subscriptions")
-    if subs is None:
+    upto = latest_compaction(spark, folder)
+    parts = [] if upto is None else [spark.read.parquet(f"{folder}/compacted/{upto}/subscriptions")]
+    later = [b for b in committed_batches(spark, folder) if upto is None or b > upto]
+    subs = _changes(spark, folder, later, "new_subscriptions")
+    if subs is not None:
+        parts.append(subs)
+    if not parts:
         return None
-    latest = subs.groupBy("user_id").agg(F.max_by(
-        F.struct(*[c for c in subs.columns if c != "user_id"]),
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = merged.groupBy("user_id").agg(F.max_by(
+        F.struct(*[c for c in merged.columns if c != "user_id"]),
         F.struct("started_at", "batch_id")).alias("_s"))
-    return latest.select("user_id", "_s.*").drop("batch_id")
+    return latest.select("user_id", "_s.*")
+
+
+def compact_settlement(spark: SparkSession, source, folder: str) -> int | None:
+    """Fold every committed batch into one snapshot of orders, wallets and
+    subscriptions under ``compacted/<last batch>/`` (commit marker last).  Later
+    state reads start there; the batch folders stay as the audit trail."""
+    batches = committed_batches(spark, folder)
+    if not batches:
+        return None
+    upto = batches[-1]
+    if latest_compaction(spark, folder) == upto:
+        return upto
+    t = catalog(spark, source)
+    tables = {"orders": order_state(spark, t, folder)}
+    wallets = wallet_state(spark, folder)
+    subs = subscription_state(spark, folder)
+    if wallets is not None:
+        tables["wallets"] = wallets
+    if subs is not None:
+        tables["subscriptions"] = subs
+    write_tables(spark, f"{folder}/compacted/{upto}", tables, mode="overwrite")
+    return upto
 
 
 def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batch_id: int,

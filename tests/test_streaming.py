@@ -102,3 +102,12 @@ def test_settlement_stream_equals_batch_and_credits_once(spark):
     # A batch rewrites only the orders its callbacks name (O1 and O5 here).
     for b in batches:
         assert spark.read.parquet(f"{out}/batches/{b}/order_changes").count() <= 2
+    # Compaction folds the history into one snapshot without changing any state.
+    before = (settlement.order_state(spark, t, out).collect(),
+              settlement.wallet_state(spark, out).collect(),
+              settlement.subscription_state(spark, out).select("user_id", "plan_id").collect())
+    assert settlement.compact_settlement(spark, t, out) == batches[-1]
+    after = (settlement.order_state(spark, t, out).collect(),
+             settlement.wallet_state(spark, out).collect(),
+             settlement.subscription_state(spark, out).select("user_id", "plan_id").collect())
+    assert [sorted(x) for x in before] == [sorted(x) for x in after]
