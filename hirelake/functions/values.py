@@ -49,3 +49,8 @@ def as_date(text: Column) -> Column:
 def as_timestamp(text: Column) -> Column:
     """ISO-8601 timestamp text (offset allowed), else NULL."""
     return F.when(F.trim(text) != "", F.trim(text).try_cast("timestamp"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

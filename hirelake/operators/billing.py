@@ -19,7 +19,7 @@ from hirelake.functions import ordering
 from hirelake.functions.ordering import attach_group_values
 from hirelake.functions.crypto import aes128_cbc_zero_iv_decrypt, hmac_sha256_hex
 from hirelake.functions.text import capitalize_first
-from hirelake.functions.values import DIGITS_TEXT, body
+from hirelake.functions.values import DIGITS_TEXT, body, utc_date
 from hirelake.plans.outputs import write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
@@ -462,7 +462,7 @@ def gateway_health(spark: SparkSession, source,
               .unionByName(rejects.select("gateway", "received_at", "is_success",
                                           "signature_valid", F.lit("unknown_order")
                                           .alias("outcome"))))
-    return tagged.groupBy("gateway", F.to_date("received_at").alias("day")).agg(
+    return tagged.groupBy("gateway", utc_date(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("callbacks"),
         F.count_if(F.col("is_success")).alias("successes"),
         F.count_if(~F.col("signature_valid")).alias("bad_signature"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import ordering
+from hirelake.functions.values import utc_date
 from hirelake.plans.outputs import write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
@@ -63,7 +64,7 @@ def daily_job_views(spark: SparkSession, source) -> DataFrame:
     client sent none), so late arrivals count in the day they belong to."""
     t = catalog(spark, source)
     views = feed(t, "job_view").filter(F.col("target_id").isNotNull())
-    day = F.to_date(F.coalesce(F.col("sent_at"), F.col("received_at")))
+    day = utc_date(F.coalesce(F.col("sent_at"), F.col("received_at")))
     return views.groupBy(F.col("target_id").alias("job_id"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("views"),
         F.count_if(F.col("actor_id").isNull()).alias("anonymous"),

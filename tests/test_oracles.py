@@ -81,3 +81,12 @@ def test_runs_on_odd_rows(spark, odd_dir, name):
     modules = [companies, search, accounts, integrity]
     query = next(getattr(m, name) for m in [*modules, dashboards] if hasattr(m, name))
     query(spark, odd_dir).collect()
+
+
+def test_utc_days_do_not_follow_the_session_zone(spark, sf001, con):
+    """Days are UTC dates even when the session runs in another time zone."""
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(views.daily_job_views(spark, sf001), con, views.DAILY_JOB_VIEWS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
