@@ -323,10 +323,13 @@ def settle_orders(spark: SparkSession, source, secrets: GatewaySecrets = SANDBOX
                   out: str | None = None) -> DataFrame:
     """Settle orders from verified callbacks in arrival order."""
     t = catalog(spark, source)
+    # Both outputs come from the same verification; keep it while they are written.
     verified, _ = verify_rows(feed(t, "payment_callback"), t.table("payment_orders"), secrets)
+    verified = verified.persist()
     orders, _, rejects = settle(t.table("payment_orders"), verified)
     written = write_tables(spark, new_output_dir(spark, "settlement", out),
                            {"payment_orders": orders, "rejects": rejects})
+    verified.unpersist()
     return written["payment_orders"].select("order_id", "status", "gateway_txn_id",
                                             "gateway_status", "newly_settled", "duplicates")
 
