@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.ordering import attach_group_values
+from hirelake.functions.ordering import attach_group_values, number_rows
 from hirelake.functions.text import blank_to_null
 from hirelake.functions.values import as_bool, as_date, as_decimal, as_int, body
 from hirelake.operators.companies import owner_company_table
@@ -265,10 +265,10 @@ def _owned_target(events: DataFrame, target_company: DataFrame, companies: DataF
     return ev.withColumn("_owns", F.coalesce(F.col("_tc") == F.col("_oc"), F.lit(False)))
 
 
-def replay_application_status(apps: DataFrame, jobs: DataFrame, companies: DataFrame,
-                              events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Employers' status changes to applications of their own company's jobs; the
-    last valid change per application sets status, note and updated_at."""
+def valid_status_changes(apps: DataFrame, jobs: DataFrame, companies: DataFrame,
+                         events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejects) status-change requests: an allowed status, on an
+    application to a job of the actor's own company."""
     ev = events.filter(F.col("kind") == "application_status")
     # Only targeted applications need their company: reduce the (large)
     # applications table to the event targets before joining jobs.
@@ -284,6 +284,15 @@ def replay_application_status(apps: DataFrame, jobs: DataFrame, companies: DataF
               .when(F.col("_tc").isNull(), "unknown_application")
               .when(~F.col("_owns"), "not_owner"))
     good, rejects = _split(ev, reason.isNull(), reason)
+    return good, rejects.drop("_tid", "_tc", "_own", "_oc", "_owns")
+
+
+def replay_application_status(apps: DataFrame, jobs: DataFrame, companies: DataFrame,
+                              events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Employers' status changes to applications of their own company's jobs; the
+    last valid change per application sets status, note and updated_at."""
+    good, rejects = valid_status_changes(apps, jobs, companies, events)
+    status = body("status")
     last = good.groupBy(F.col("target_id").alias("_aid")).agg(F.max_by(
         F.struct(status.alias("status"), body("employer_note").alias("note"),
                  F.col("received_at").alias("at")), "seq").alias("_w"))
@@ -294,7 +303,31 @@ def replay_application_status(apps: DataFrame, jobs: DataFrame, companies: DataF
         F.when(hit, F.col("_w.note")).otherwise(F.col(c)).alias(c) if c == "employer_note" else
         F.when(hit, F.col("_w.at")).otherwise(F.col(c)).alias(c) if c == "updated_at" else
         F.col(c) for c in apps.columns])
-    return out, rejects.drop("_tid", "_tc", "_own", "_oc", "_owns")
+    return out, rejects
+
+
+def application_status_history(spark: SparkSession, source) -> DataFrame:
+    """Every accepted status change of each application in arrival order, with
+    the status it replaced, who made it and when, for hiring audits."""
+    t = catalog(spark, source)
+    apps = t.table("job_applications")
+    good, _ = valid_status_changes(apps, t.table("jobs"), t.table("companies"),
+                                   feed(t, "application_status"))
+    steps = number_rows(good.select(F.col("target_id").alias("application_id"), "seq",
+                                    "actor_id", body("status").alias("to_status"),
+                                    body("employer_note").alias("employer_note"),
+                                    F.col("received_at").alias("changed_at")),
+                        [F.col("seq").asc()], ["application_id"])
+    previous = steps.select(F.col("application_id").alias("_a"),
+                            (F.col("position") + 1).alias("_p"),
+                            F.col("to_status").alias("_prev"))
+    stored = apps.select(F.col("id").alias("_sa"), F.col("status").alias("_stored"))
+    rows = (steps.join(previous, (F.col("application_id") == F.col("_a"))
+                       & (F.col("position") == F.col("_p")), "left")
+            .join(stored, F.col("application_id") == F.col("_sa"), "left"))
+    from_status = F.when(F.col("position") == 1, F.col("_stored")).otherwise(F.col("_prev"))
+    return rows.select("application_id", "position", from_status.alias("from_status"),
+                       "to_status", "employer_note", "actor_id", "changed_at")
 
 
 def set_application_status(spark: SparkSession, source, out: str | None = None) -> DataFrame:

@@ -128,3 +128,24 @@ def test_post_and_update_jobs(spark):
     assert got["j1"] == ("A3", Decimal("5.00"), None, "closed", at(7))
     assert got["j2"] == ("B", None, 1, "active", at(0))
     assert [(r["seq"], r["reason"]) for r in refused.collect()] == [(6, "not_owner")]
+
+
+def test_status_history_chains_and_ends_at_final_status(spark, sf001):
+    from hirelake.sources.catalog import Catalog
+    history = changes.application_status_history(spark, sf001).collect()
+    final = {r["id"]: r["status"] for r in changes.set_application_status(
+        spark, Catalog(spark, sf001)).collect()}
+    stored = {r["id"]: r["status"] for r in Catalog(spark, sf001).table("job_applications")
+              .collect()}
+    by_app = {}
+    for r in history:
+        by_app.setdefault(r["application_id"], []).append(r)
+    assert by_app
+    for app, steps in by_app.items():
+        steps.sort(key=lambda r: r["position"])
+        assert [r["position"] for r in steps] == list(range(1, len(steps) + 1))
+        assert steps[0]["from_status"] == stored[app]
+        for before, after in zip(steps, steps[1:]):
+            assert after["from_status"] == before["to_status"]
+            assert after["changed_at"] >= before["changed_at"]
+        assert steps[-1]["to_status"] == final[app]
