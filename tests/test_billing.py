@@ -175,3 +175,27 @@ def test_price_requests(spark):
     assert {r["body"]["order_id"]: r["reason"] for r in rejects.collect()} == {
         "C": "bad_gateway", "D": "unknown_plan", "E": "bad_credits", "F": "bad_credits",
         "G": "no_plan_or_credits"}
+
+
+def test_settlement_laws_on_sample_log(spark, sf001):
+    from hirelake.sources.catalog import Catalog
+    from hirelake.sources.events import feed
+    t = Catalog(spark, sf001)
+    verified, unknown_gateway = billing.verify_rows(feed(t, "payment_callback"),
+                                                    t.table("payment_orders"))
+    settled, outcomes, unknown_order = billing.settle(t.table("payment_orders"), verified)
+    health = billing.gateway_health(spark, sf001).collect()
+    assert sum(r["callbacks"] for r in health) == verified.count()
+    assert sum(r["unknown_order"] for r in health) == unknown_order.count()
+    assert sum(r["duplicates"] for r in health) == settled.agg({"duplicates": "sum"}).first()[0]
+    assert sum(r["successes"] for r in health) == verified.filter("is_success").count()
+    newly = {r["order_id"]: r for r in settled.filter("newly_settled").collect()}
+    receipts = billing.payment_receipts(spark, sf001).collect()
+    assert sorted(r["order_id"] for r in receipts) == sorted(newly)
+    wallets = {r["user_id"]: r["balance"] for r in billing.wallets_from(settled).collect()}
+    assert sum(wallets.values()) == sum(
+        dict(basic=10, standard=30, premium=100, enterprise=300).get(r["plan_id"])
+        or (r["credits"] or 0) for r in newly.values())
+    # Settling the settled orders again with the same callbacks grants nothing.
+    again, _, _ = billing.settle(settled.select(*t.table("payment_orders").columns), verified)
+    assert again.filter("newly_settled").count() == 0
