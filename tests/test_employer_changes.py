@@ -149,3 +149,28 @@ def test_status_history_chains_and_ends_at_final_status(spark, sf001):
             assert after["from_status"] == before["to_status"]
             assert after["changed_at"] >= before["changed_at"]
         assert steps[-1]["to_status"] == final[app]
+
+
+def test_full_replay_is_consistent(spark, sf001):
+    """The next snapshot keeps every key unique and every reference resolvable."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from hirelake.plans import replay
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/next"
+    counts = {r["table"]: r["rows"] for r in replay.apply_change_requests(spark, sf001, out=out)
+              .collect()}
+    read = {name: spark.read.parquet(f"{out}/{name}") for name in counts}
+    for name, key in [("companies", ["id"]), ("jobs", ["id"]), ("job_applications", ["id"]),
+                      ("job_applications", ["candidate_id", "job_id"]),
+                      ("company_reviews", ["company_id", "user_id"]),
+                      ("candidate_skills", ["user_id", "skill_id"]),
+                      ("saved_jobs", ["user_id", "job_id"]), ("payment_orders", ["order_id"])]:
+        df = read[name]
+        assert df.count() == df.select(*key).distinct().count(), (name, key)
+    jobs = read["jobs"].select(F.col("id").alias("job_id"))
+    assert read["job_applications"].join(jobs, "job_id", "left_anti").count() == 0
+    companies = read["companies"].select(F.col("id").alias("company_id"))
+    assert read["jobs"].join(companies, "company_id", "left_anti").count() == 0
+    assert counts["rejects"] > 0

@@ -111,3 +111,21 @@ def test_settlement_stream_equals_batch_and_credits_once(spark):
              settlement.wallet_state(spark, out).collect(),
              settlement.subscription_state(spark, out).select("user_id", "plan_id").collect())
     assert [sorted(x) for x in before] == [sorted(x) for x in after]
+
+
+def test_event_intake_stream_restart_drops_late_copies(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = os.path.join(base, "log")
+    rows = [event(i, "job_view" if i % 3 else "job_save", target="j1", sent_minutes=i - 90)
+            for i in range(1, 25)]
+    out = os.path.join(base, "out")
+    t = Catalog(spark, None, {})
+    _write_parts(spark, log, [rows[:12]])
+    run_to_end(intake.start_event_intake(spark, t, out, events_path=log + "/*"))
+    # After the restart, new events arrive together with copies of old ones.
+    _write_parts(spark, log, [rows[12:] + rows[:4]], start=1)
+    run_to_end(intake.start_event_intake(spark, t, out, events_path=log + "/*"))
+    feed = intake.feeds(spark, out)
+    assert feed.count() == len(rows) == feed.select("seq").distinct().count()
+    stats = {r["kind"]: r["events"] for r in intake.kind_stats(feed).collect()}
+    assert stats == {"job_view": 16, "job_save": 8}
