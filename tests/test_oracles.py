@@ -90,3 +90,63 @@ def test_utc_days_do_not_follow_the_session_zone(spark, sf001, con):
         assert_same(views.daily_job_views(spark, sf001), con, views.DAILY_JOB_VIEWS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+FILTERED_JOBS_SQL = """
+SELECT * FROM (
+  SELECT (ROW_NUMBER() OVER (ORDER BY j.is_featured DESC NULLS FIRST, j.created_at DESC, j.id))::INT
+           AS position, j.id, j.title, c.name AS company_name, i.name AS industry_name,
+         j.location, j.is_featured, j.created_at
+  FROM jobs j LEFT JOIN companies c ON c.id = j.company_id
+  LEFT JOIN industries i ON i.id = j.industry_id
+  WHERE j.status = 'active'
+    AND (j.title ILIKE '%a_n%' OR j.description ILIKE '%a_n%')
+    AND j.location ILIKE '%a%'
+    AND j.experience_min BETWEEN 0 AND 8
+    AND j.salary_max >= 300000 AND j.salary_min <= 2500000)
+WHERE position BETWEEN 6 AND 10
+"""
+
+REMOTE_JOBS_SQL = """
+SELECT * FROM (
+  SELECT (ROW_NUMBER() OVER (ORDER BY j.is_featured DESC NULLS FIRST, j.created_at DESC, j.id))::INT
+           AS position, j.id, j.title, c.name AS company_name, i.name AS industry_name,
+         j.location, j.is_featured, j.created_at
+  FROM jobs j LEFT JOIN companies c ON c.id = j.company_id
+  LEFT JOIN industries i ON i.id = j.industry_id
+  WHERE j.status = 'active' AND j.location ILIKE '%a%' AND j.is_remote = true)
+WHERE position <= 20
+"""
+
+
+def test_search_jobs_filters(spark, sf001, con):
+    got = search.search_jobs(spark, sf001, search="a_n", location="a", experience_min=0,
+                             experience_max=8, salary_min=300000, salary_max=2500000,
+                             page=2, limit=5)
+    assert got.count() == 5
+    assert_same(got, con, FILTERED_JOBS_SQL)
+    remote = search.search_jobs(spark, sf001, location="a", is_remote=True)
+    assert remote.count() > 0
+    assert_same(remote, con, REMOTE_JOBS_SQL)
+
+
+def test_search_text_is_a_pattern(spark):
+    from hirelake.functions.text import like_pattern
+    assert like_pattern("50%_off") == "50%_off"
+    assert like_pattern(r"a\%b") == r"a\%b"          # an escaped % stays literal
+    assert like_pattern(r"c\+\+") == "c++"           # a backslash before a plain character
+    df = spark.createDataFrame([("C++ developer",), ("100% remote",), ("plain",)], "t string")
+    from hirelake.functions.text import contains_ci
+    assert [r["t"] for r in df.filter(contains_ci(df["t"], r"c\+\+")).collect()] == [
+        "C++ developer"]
+    assert [r["t"] for r in df.filter(contains_ci(df["t"], r"0\%")).collect()] == ["100% remote"]
+
+
+def test_company_directory_filters(spark, sf001, con):
+    got = companies.company_directory(spark, sf001, search="a", industry_id=14, page=1, limit=50)
+    sql = companies.COMPANY_DIRECTORY_SQL.replace(
+        "LEFT JOIN industries i ON i.id = c.industry_id)",
+        "LEFT JOIN industries i ON i.id = c.industry_id WHERE c.name ILIKE '%a%' "
+        "AND c.industry_id = 14)").replace("WHERE position <= 20", "WHERE position <= 50")
+    assert got.count() > 0
+    assert_same(got, con, sql)
