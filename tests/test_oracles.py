@@ -150,3 +150,54 @@ def test_company_directory_filters(spark, sf001, con):
         "AND c.industry_id = 14)").replace("WHERE position <= 20", "WHERE position <= 50")
     assert got.count() > 0
     assert_same(got, con, sql)
+
+
+def test_search_candidates_bounds(spark, sf001, con):
+    got = search.search_candidates(spark, sf001, location="a", experience_min="2",
+                                   experience_max="10", page=1, limit=50)
+    sql = search.SEARCH_CANDIDATES_SQL.replace(
+        "AND p.is_actively_looking)",
+        "AND p.is_actively_looking AND p.location ILIKE '%a%' "
+        "AND p.total_experience_years BETWEEN 2 AND 10)").replace(
+        "WHERE position <= 20", "WHERE position <= 50")
+    assert got.count() > 0
+    assert_same(got, con, sql)
+
+
+def test_applicant_inbox_status_filter_page_two(spark, sf001, con):
+    got = candidates.applicant_inbox(spark, sf001, status="reviewing", page=2, limit=3)
+    sql = candidates.APPLICANT_INBOX_SQL.replace(
+        "JOIN users u ON u.id = a.candidate_id)",
+        "JOIN users u ON u.id = a.candidate_id WHERE a.status = 'reviewing')").replace(
+        "WHERE r.position <= 20", "WHERE r.position BETWEEN 4 AND 6")
+    assert got.count() > 0
+    assert_same(got, con, sql)
+
+
+def test_moderation_queue_all_statuses(spark, sf001, con):
+    sql = companies.MODERATION_QUEUE_SQL.replace("WHERE r.status = 'pending'", "")
+    assert_same(companies.moderation_queue(spark, sf001, status="all"), con, sql)
+
+
+def test_search_skills_category_and_text(spark, sf001, con):
+    got = search.search_skills(spark, sf001, category="Data", search="a")
+    sql = search.SEARCH_SKILLS_SQL.replace(
+        "WHERE is_active", "WHERE is_active AND category = 'Data' AND name ILIKE '%a%'")
+    assert got.count() > 0
+    assert_same(got, con, sql)
+
+
+def test_job_popularity_window(spark, sf001, con):
+    got = views.job_popularity(spark, sf001, k=10, start="2025-06-01 00:00:00",
+                               until="2026-01-01 00:00:00")
+    sql = views.JOB_POPULARITY_SQL.replace(
+        "WHERE kind = 'job_view'",
+        "WHERE kind = 'job_view' AND received_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00' "
+        "AND received_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'").replace("LIMIT 20", "LIMIT 10")
+    assert got.count() == 10
+    assert_same(got, con, sql)
+
+
+def test_payment_history_short(spark, sf001, con):
+    sql = billing.PAYMENT_HISTORY_SQL.replace("WHERE position <= 50", "WHERE position <= 1")
+    assert_same(billing.payment_history(spark, sf001, n=1), con, sql)
