@@ -201,3 +201,34 @@ def test_job_popularity_window(spark, sf001, con):
 def test_payment_history_short(spark, sf001, con):
     sql = billing.PAYMENT_HISTORY_SQL.replace("WHERE position <= 50", "WHERE position <= 1")
     assert_same(billing.payment_history(spark, sf001, n=1), con, sql)
+
+
+UNIFIED_SQL = """
+SELECT * FROM (
+  SELECT 'job' AS type, (ROW_NUMBER() OVER (ORDER BY id))::INT AS position, id, title AS name
+  FROM jobs WHERE status = 'active' AND (title ILIKE '%an %' OR description ILIKE '%an %')
+  UNION ALL
+  SELECT 'company', (ROW_NUMBER() OVER (ORDER BY id))::INT, id, name FROM companies
+  WHERE name ILIKE '%an %')
+WHERE position <= 5
+"""
+
+
+def test_unified_search_with_text(spark, sf001, con):
+    got = search.unified_search(spark, sf001, q="an ")       # untrimmed text is matched
+    assert got.count() > 0
+    assert_same(got, con, UNIFIED_SQL)
+    assert search.unified_search(spark, sf001, q=" a ").count() == 0    # under two characters
+
+
+def test_page_totals_with_filters(spark, sf001, con):
+    got = search.page_totals(spark, sf001, job_filters={"search": "an", "is_remote": True},
+                             company_filters={"industry_id": 14}, limit=3)
+    sql = """
+    SELECT 'jobs' AS kind, COUNT(*)::BIGINT total, CEIL(COUNT(*) / 3.0)::BIGINT pages FROM jobs
+    WHERE status = 'active' AND (title ILIKE '%an%' OR description ILIKE '%an%') AND is_remote
+    UNION ALL
+    SELECT 'companies', COUNT(*)::BIGINT, CEIL(COUNT(*) / 3.0)::BIGINT FROM companies
+    WHERE industry_id = 14
+    """
+    assert_same(got, con, sql)
