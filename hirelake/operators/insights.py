@@ -6,7 +6,8 @@
 * ``skill_supply_demand``: per skill, candidates who hold it against jobs
   posted asking for it.
 * ``data_quality_report``: counts of soft anomalies the declared rules do not
-  catch (inverted ranges, zero openings, padded text, case-variant emails).
+  catch (inverted ranges, zero openings, missing flags, padded text,
+  non-canonical values, case-variant duplicates).
 """
 
 from __future__ import annotations
@@ -83,15 +84,29 @@ QUALITY_CHECKS = [
     ("candidate_experience", "owner_only_in_legacy_column",
      "user_id IS NULL AND candidate_id IS NOT NULL"),
     ("users", "email_padded", "email <> trim(email)"),
+    ("user_profiles", "first_name_blank_or_padded",
+     "trim(first_name) = '' OR first_name <> trim(first_name)"),
+    ("user_profiles", "looking_flag_missing", "is_actively_looking IS NULL"),
+    ("candidate_skills", "proficiency_not_canonical",
+     "proficiency_level IS NULL OR proficiency_level NOT IN "
+     "('beginner', 'intermediate', 'advanced', 'expert')"),
+    ("jobs", "views_missing", "views IS NULL"),
     ("company_reviews", "status_not_canonical",
      "status IS NULL OR status NOT IN ('approved', 'pending', 'rejected')"),
 ]
 
+# (table, check, column): rows whose trimmed, lower-cased value is shared by
+# another row, i.e. separate records that differ only in case or spaces.
+CASE_VARIANT_CHECKS = [
+    ("users", "email_case_variant_duplicate", "email"),
+    ("skills", "name_case_variant_duplicate", "name"),
+]
+
 
 def data_quality_report(spark: SparkSession, source) -> DataFrame:
     """One row per soft check: rows failing it and the smallest failing id.
-    Case-variant duplicate emails (separate accounts whose trimmed, lower-cased
-    emails collide) are counted as well."""
+    Case-variant duplicates (separate accounts or skills whose trimmed,
+    lower-cased email or name collide) are counted as well."""
     t = catalog(spark, source)
     parts = []
     for table, check, predicate in QUALITY_CHECKS:
@@ -100,14 +115,15 @@ def data_quality_report(spark: SparkSession, source) -> DataFrame:
             F.count_if(failing).alias("rows"),
             F.min(F.when(failing, F.col("id").cast("string"))).alias("first_id"))
             .select(F.lit(table).alias("table"), F.lit(check).alias("check"), "rows", "first_id"))
-    users = t.table("users").withColumn("_norm", F.lower(F.trim(F.col("email"))))
-    shared = (users.filter(F.col("_norm").isNotNull()).groupBy("_norm")
-              .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
-    dupes = users.join(shared, "_norm", "left_semi")
-    parts.append(dupes.agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("first_id"))
-                 .select(F.lit("users").alias("table"),
-                         F.lit("email_case_variant_duplicate").alias("check"), "rows",
-                         "first_id"))
+    for table, check, column in CASE_VARIANT_CHECKS:
+        rows = t.table(table).withColumn("_norm", F.lower(F.trim(F.col(column))))
+        shared = (rows.filter(F.col("_norm").isNotNull()).groupBy("_norm")
+                  .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+        dupes = rows.join(shared, "_norm", "left_semi")
+        parts.append(dupes.agg(F.count(F.lit(1)).alias("rows"),
+                               F.min(F.col("id").cast("string")).alias("first_id"))
+                     .select(F.lit(table).alias("table"), F.lit(check).alias("check"), "rows",
+                             "first_id"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -116,9 +132,9 @@ def _quality_sql() -> str:
          f"COUNT(*) FILTER (WHERE COALESCE({pred}, false))::BIGINT AS \"rows\", "
          f"MIN(CASE WHEN COALESCE({pred}, false) THEN id::VARCHAR END) AS first_id FROM {table}"
          for table, check, pred in QUALITY_CHECKS]
-    q.append("SELECT 'users', 'email_case_variant_duplicate', COUNT(*)::BIGINT, MIN(id) FROM users "
-             "WHERE lower(trim(email)) IN (SELECT lower(trim(email)) FROM users WHERE email IS "
-             "NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)")
+    q += [f"SELECT '{table}', '{check}', COUNT(*)::BIGINT, MIN(id::VARCHAR) FROM {table} "
+          f"WHERE lower(trim({col})) IN (SELECT lower(trim({col})) FROM {table} WHERE {col} IS "
+          f"NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)" for table, check, col in CASE_VARIANT_CHECKS]
     return "\nUNION ALL\n".join(q)
 
 
