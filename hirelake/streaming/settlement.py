@@ -174,13 +174,17 @@ def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batc
 def start_settlement(spark: SparkSession, source, folder: str,
                      secrets: GatewaySecrets = SANDBOX_SECRETS, events_path: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     dedup_delay: str = DEFAULT_DEDUP_DELAY):
+                     dedup_delay: str = DEFAULT_DEDUP_DELAY, compact_every: int | None = None):
+    """Start settling the callback stream.  With ``compact_every`` the change
+    history is compacted after every that-many committed batches."""
     t = catalog(spark, source)
     callbacks = event_stream(spark, t, ["payment_callback"], events_path,
                              max_files_per_trigger, dedup_delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         settle_batch(spark, t, folder, batch, batch_id, secrets)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_settlement(spark, t, folder)
 
     return (callbacks.writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{folder}/_checkpoint")

@@ -82,7 +82,9 @@ def test_settlement_stream_equals_batch_and_credits_once(spark):
     out = os.path.join(base, "out")
     run_to_end(settlement.start_settlement(spark, t, out, SECRETS, events_path=log + "/*"))
     _write_parts(spark, log, [second], start=1)
-    run_to_end(settlement.start_settlement(spark, t, out, SECRETS, events_path=log + "/*"))
+    run_to_end(settlement.start_settlement(spark, t, out, SECRETS, events_path=log + "/*",
+                                           compact_every=1))
+    assert settlement.latest_compaction(spark, out) is not None
     streamed = {r["order_id"]: (r["status"], r["gateway_txn_id"], r["newly_settled"])
                 for r in settlement.order_state(spark, t, out).collect()}
     verified, _ = billing.verify_rows(events_df(spark, first + second[:2]), _orders(spark),
