@@ -236,15 +236,18 @@ def verify_rows(callbacks: DataFrame, orders: DataFrame,
     rows = cb.select("seq", "received_at", g.alias("gateway"), raw_order.alias("_raw_order"),
                      is_success.alias("is_success"), signature_valid.alias("signature_valid"),
                      txn_id.alias("txn_id"), gateway_status.alias("gateway_status"))
-    # razorpay names the gateway's order id; map it to ours (match on either key).
-    by_gateway_id = (orders.filter(F.col("gateway_order_id").isNotNull())
-                     .groupBy(F.col("gateway_order_id").alias("_gk"))
-                     .agg(F.min("order_id").alias("_by_gw")))
-    by_order_id = orders.select(F.col("order_id").alias("_ok")).distinct()
+    # razorpay names the gateway's order id; map it to ours, matching the
+    # gateway's id first and our own id second, in one lookup table.
+    lookup = (orders.filter(F.col("gateway_order_id").isNotNull())
+              .select(F.col("gateway_order_id").alias("_k"), F.lit(0).alias("_pri"), "order_id")
+              .unionByName(orders.filter(F.col("order_id").isNotNull())
+                           .select(F.col("order_id").alias("_k"), F.lit(1).alias("_pri"),
+                                   "order_id"))
+              .groupBy("_k").agg(F.min_by("order_id", F.struct("_pri", "order_id"))
+                                 .alias("_ours")))
     rzp = F.col("gateway") == "razorpay"
-    rows = (rows.join(by_gateway_id, rzp & (F.col("_raw_order") == F.col("_gk")), "left")
-            .join(by_order_id, rzp & (F.col("_raw_order") == F.col("_ok")), "left"))
-    order_id = F.when(rzp, F.coalesce(F.col("_by_gw"), F.col("_ok"), F.col("_raw_order"))
+    rows = rows.join(lookup, rzp & (F.col("_raw_order") == F.col("_k")), "left")
+    order_id = F.when(rzp, F.coalesce(F.col("_ours"), F.col("_raw_order"))
                       ).otherwise(F.col("_raw_order"))
     verified = rows.select("seq", "received_at", "gateway", order_id.alias("order_id"),
                            "is_success", "signature_valid", "txn_id", "gateway_status")
