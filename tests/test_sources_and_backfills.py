@@ -129,3 +129,14 @@ def test_cascade_delete_law(spark, sf001):
     assert remaining["job_applications"].join(kept_jobs, "job_id", "left_anti").count() == 0
     before = t.table("companies").count()
     assert remaining["companies"].count() == before - 5
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from hirelake.__main__ import jobs, main
+    assert {"top_rated_companies", "settle_payments", "stream_job_views"} <= set(jobs())
+    out = os.path.join(_scratch(), "top")
+    assert main(["top_rated_companies", sf001, "--out", out], spark=spark) == 0
+    docs = [json.loads(r["value"]) for r in spark.read.text(out).collect()]
+    assert sorted(d["position"] for d in docs) == list(range(1, 9))
+    assert main(["--list"], spark=spark) == 0
+    assert "build_resumes" in capsys.readouterr().out
