@@ -8,8 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import mixing, packing, quality_rules, sharding
+from hirelake.llm import (mixing, packing, quality_model, quality_rules, sharding, token_counts,
+                          vector_search, warc)
 from hirelake.llm.common import word_count
+from hirelake.session import new_output_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +47,34 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from a model of four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.score(docs, quality_model.train(docs, known))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How many unigram tokens every document has."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth vector, judged against all."""
+    rows = _table(spark, folder, "embeddings")
+    return vector_search.nearest(rows.where(F.col("vec_id") % 100 == 0), rows, 10)
+
+
+def web_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Archive every page, read the archive back and list its records."""
+    out = new_output_dir(spark, "web-archive", out)
+    warc.write_archive(_table(spark, folder, "pages"), out)
+    return warc.read_archive(spark, out).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest",
+        "record_type", "refers_to")
