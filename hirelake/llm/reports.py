@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import (mixing, packing, quality_model, quality_rules, sharding, token_counts,
-                          vector_search, warc)
+from hirelake.llm import (mixing, packing, quality_model, quality_rules, sharding, simhash,
+                          token_counts, vector_search, warc)
 from hirelake.llm.common import word_count
 from hirelake.session import new_output_dir
 
@@ -78,3 +78,9 @@ def web_archive(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return warc.read_archive(spark, out).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest",
         "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document: 3-word shingles, 2 differing bits."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
