@@ -71,3 +71,19 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[int] = (1, 2, 3), max_r
     crossed = [F.floor(x / F.lit(UNIT)) for x in (start, start + F.col("_expected"))]
     return summed.select("doc_id", "source", *kept, "size", "source_size", "target",
                          (crossed[1] - crossed[0]).cast("int").alias("copies"))
+
+
+def repeat_documents(docs: DataFrame, size: Column, weights: Sequence[int] = (1, 2, 3),
+                     max_repeats: int = 3, seed: int = 7) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it has copies, so some are left
+    out.  Rows equal in id and text share their copies out evenly."""
+    key = F.xxhash64("doc_id", "text")
+    mixed = mix(docs.select("doc_id", "source", "text", key.alias("_key")), size, weights, max_repeats, seed)
+    copies = (mixed.groupBy(F.col("_key").alias("_mixed"))
+              .agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_alike")).where("_copies > 0"))
+    rows = docs.select(F.struct("*").alias("_row"), key.alias("_key")).join(copies, F.col("_key") == F.col("_mixed"))
+    # Almost every key has one row, so these windows are tiny.
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    own = F.floor((F.col("_copies") + F.col("_alike") - place) / F.col("_alike")).cast("int")
+    return (rows.withColumn("_own", own).where("_own > 0")
+            .select("_row", F.explode(F.array_repeat(F.lit(0), F.col("_own")))).select("_row.*"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import (mixing, packing, quality_model, quality_rules, sharding, simhash,
                           token_counts, vector_search, warc)
+from hirelake.llm import repeated_text as repeated
 from hirelake.llm.common import word_count
 from hirelake.session import new_output_dir
 
@@ -84,3 +85,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document: 3-word shingles, 2 differing bits."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    return repeated.removal_report(_table(spark, folder, "documents"))
