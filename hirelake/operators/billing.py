@@ -94,15 +94,18 @@ def price_requests(events: DataFrame, description_suffix: str = ""
     plan_given = F.coalesce(plan != "", F.lit(False))
     credits_given = F.coalesce(credits != "", F.lit(False))
     credit_count = F.when(credits.rlike(DIGITS_TEXT), credits.try_cast("int"))
+    # Priced as a decimal: an int product would overflow and stop the whole job.
+    credit_price = (credit_count.cast("decimal(12,0)") * PRICE_PER_CREDIT).try_cast("decimal(12,2)")
     reason = (F.when(~F.coalesce(gateway.isin(*GATEWAYS), F.lit(False)), "bad_gateway")
               .when(plan_given & ~known_plan(plan), "unknown_plan")
               .when(~plan_given & ~credits_given, "no_plan_or_credits")
-              .when(~plan_given & ~F.coalesce(credit_count > 0, F.lit(False)), "bad_credits"))
+              .when(~plan_given & ~F.coalesce((credit_count > 0) & credit_price.isNotNull(), F.lit(False)),
+                    "bad_credits"))
     ok = F.coalesce(reason.isNull(), F.lit(False))
     rejects = with_reason(ev.filter(~ok), reason)
     good = ev.filter(ok)
     by_plan = plan_given
-    amount = F.when(by_plan, plan_amount(plan)).otherwise(credit_count * PRICE_PER_CREDIT)
+    amount = F.when(by_plan, plan_amount(plan)).otherwise(credit_price)
     description = F.when(by_plan, F.concat(capitalize_first(plan), F.lit(" Plan"))).otherwise(
         F.concat(credit_count.cast("string"), F.lit(" Credits")))
     orders = good.select(
@@ -337,10 +340,11 @@ def settle_orders(spark: SparkSession, source, secrets: GatewaySecrets = SANDBOX
                                             "gateway_status", "newly_settled", "duplicates")
 
 
-def subscriptions_from(settled: DataFrame) -> DataFrame:
-    """Each user's latest newly settled known-plan order as an active 30-day plan."""
+def subscriptions_from(settled: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Each user's latest newly settled known-plan order as an active 30-day plan.
+    With order_id among ``keys`` there is one row for each order instead."""
     plan_orders = settled.filter(F.col("newly_settled") & known_plan(F.col("plan_id")))
-    latest = plan_orders.groupBy("user_id").agg(F.max_by(
+    latest = plan_orders.groupBy(*keys).agg(F.max_by(
         F.struct("plan_id", "order_id", "settled_at", "settled_seq"),
         F.struct("settled_at", "settled_seq")).alias("_s"))
     started = F.col("_s.settled_at")

@@ -50,7 +50,8 @@ def candidate_skill_list(spark: SparkSession, source) -> DataFrame:
     """Each user's known skills with proficiency and years, by category (NULL
     last), name and skill id."""
     t = catalog(spark, source)
-    rows = _skill_rows(t)
+    rows = _skill_rows(t).select("user_id", "skill_id", "name", "category", "proficiency_level",
+                                 "years_of_experience", "id")
     numbered = ordering.number_rows(
         rows, [F.col("category").asc_nulls_last(), F.col("name").asc_nulls_last(),
                F.col("skill_id").asc(), F.col("id").asc()], ["user_id"])
@@ -69,7 +70,8 @@ FROM candidate_skills cs JOIN skills s ON s.id = cs.skill_id
 def experience_section(spark: SparkSession, source) -> DataFrame:
     """Each user's work experience, latest start first (NULL first), then id."""
     t = catalog(spark, source)
-    rows = t.table("candidate_experience").filter(F.col("user_id").isNotNull())
+    rows = t.table("candidate_experience").filter(F.col("user_id").isNotNull()).select(
+        "user_id", "id", "company_name", "job_title", "start_date", "end_date", "is_current")
     numbered = ordering.number_rows(
         rows, [F.col("start_date").desc_nulls_first(), F.col("id").asc()], ["user_id"])
     return numbered.select("user_id", "position", "id", "company_name", "job_title",
@@ -131,7 +133,9 @@ def candidate_applications(spark: SparkSession, source) -> DataFrame:
     companies = t.table("companies").select(F.col("id").alias("_cid"),
                                             F.col("name").alias("company_name"))
     rows = (apps.join(jobs, apps["job_id"] == jobs["_jid"], "inner")
-            .join(companies, F.col("_jc") == companies["_cid"], "inner"))
+            .join(companies, F.col("_jc") == companies["_cid"], "inner")
+            .select("candidate_id", apps["id"], "job_id", "job_title", "job_status", "company_name",
+                    apps["status"], "applied_at"))
     numbered = ordering.number_rows(
         rows, [F.col("applied_at").desc_nulls_first(), F.col("id").asc()], ["candidate_id"])
     return numbered.select("candidate_id", "position", F.col("id").alias("application_id"),
@@ -170,7 +174,8 @@ def employer_jobs(spark: SparkSession, source) -> DataFrame:
     counts = t.table("job_applications").groupBy(F.col("job_id").alias("_aj")).agg(
         F.count(F.lit(1)).alias("_apps"))
     rows = jobs.join(counts, jobs["id"] == counts["_aj"], "left")
-    rows = with_industry_name(rows, t.table("industries"))
+    rows = with_industry_name(rows, t.table("industries")).select(
+        "company_id", "id", "title", "status", "industry_name", "created_at", "_apps")
     numbered = ordering.number_rows(
         rows, [F.col("created_at").desc_nulls_first(), F.col("id").asc()], ["company_id"])
     return numbered.select("company_id", "position", F.col("id").alias("job_id"), "title",

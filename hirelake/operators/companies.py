@@ -214,7 +214,8 @@ def public_reviews(spark: SparkSession, source, anonymous_label: str = "Anonymou
     """Approved reviews per company, newest first, with a reviewer display name."""
     t = catalog(spark, source)
     approved = t.table("company_reviews").filter(F.col("status") == "approved")
-    named = reviewer_names(approved, t.table("user_profiles"), anonymous_label)
+    named = reviewer_names(approved, t.table("user_profiles"), anonymous_label).select(
+        "company_id", "id", "overall_rating", "review_text", "reviewer", "created_at")
     numbered = ordering.number_rows(
         named, [F.col("created_at").desc_nulls_first(), F.col("id").asc()], ["company_id"])
     return numbered.select("company_id", "position", F.col("id").alias("review_id"),
@@ -355,7 +356,8 @@ def moderation_queue(spark: SparkSession, source, status: str = "pending") -> Da
                                             F.col("name").alias("company_name"))
     users = t.table("users").select(F.col("id").alias("_uid"), "email")
     rows = (reviews.join(companies, reviews["company_id"] == companies["_cid"], "inner")
-            .join(users, reviews["user_id"] == users["_uid"], "inner"))
+            .join(users, reviews["user_id"] == users["_uid"], "inner")
+            .select("id", "company_name", "email", "overall_rating", "status", "created_at"))
     numbered = ordering.number_rows(rows, [F.col("created_at").desc_nulls_first(),
                                            F.col("id").asc()])
     return numbered.select("position", F.col("id").alias("review_id"), "company_name", "email",

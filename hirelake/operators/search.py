@@ -135,7 +135,7 @@ LEFT JOIN industries i ON i.id = j.industry_id WHERE j.status = 'active'
 """
 
 
-def unified_search(spark: SparkSession, source, q: str | None = None,
+def unified_search(spark: SparkSession, source, q: str | None = "system",
                    per_type: int = 5) -> DataFrame:
     """Up to ``per_type`` active jobs (title or description) and companies (name)
     containing ``q``, smallest ids first.  A trimmed ``q`` shorter than two

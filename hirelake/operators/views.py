@@ -42,11 +42,9 @@ def job_view_counts(spark: SparkSession, source, out: str | None = None) -> Data
     """Add logged job views to each job's stored view count and write the new
     jobs snapshot."""
     t = catalog(spark, source)
-    jobs = add_logged_views(t.table("jobs"), feed(t, "job_view"))
-    snapshot = jobs.withColumn("views", F.col("views").cast("int"))
+    snapshot = add_logged_views(t.table("jobs"), feed(t, "job_view"))
     written = write_tables(spark, new_output_dir(spark, "jobs", out), {"jobs": snapshot})
-    return written["jobs"].select(F.col("id").alias("job_id"), "status",
-                                  F.col("views").cast("bigint").alias("views"))
+    return written["jobs"].select(F.col("id").alias("job_id"), "status", "views")
 
 
 JOB_VIEW_COUNTS_SQL = """

@@ -48,8 +48,7 @@ def replay_all(t, keep: Callable[[str, DataFrame], DataFrame] | None = None
     rejects.append(r)
     jobs, r = changes.replay_job_updates(jobs, companies, ok)
     rejects.append(r)
-    jobs = keep("jobs", add_logged_views(jobs, events.filter(F.col("kind") == "job_view"))
-                .withColumn("views", F.col("views").cast("int")))
+    jobs = keep("jobs", add_logged_views(jobs, events.filter(F.col("kind") == "job_view")))
     apps, r = changes.replay_application_submits(t.table("job_applications"), jobs, ok)
     rejects.append(r)
     apps = keep("applications_submitted", apps)

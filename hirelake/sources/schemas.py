@@ -55,7 +55,7 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("experience_max", "int"), ("salary_min", "decimal(12,2)"),
         ("salary_max", "decimal(12,2)"), ("salary_currency", "string"), ("industry_id", "int"),
         ("category_id", "int"), ("openings", "int"), ("status", "string"),
-        ("is_featured", "boolean"), ("views", "int"), ("expires_at", "timestamp"),
+        ("is_featured", "boolean"), ("views", "bigint"), ("expires_at", "timestamp"),
     ] + STAMPS_BOTH,
     "job_applications": [
         ("id", "string"), ("candidate_id", "string"), ("job_id", "string"), ("status", "string"),

@@ -1,11 +1,11 @@
 """Shared pieces of the streaming jobs.
 
 The event log is read with Spark's file stream source.  A repeated delivery
-is identical in every column, including its arrival stamp ``received_at``,
-which rises with seq; deduplication therefore keeps state only within a
-watermark on ``received_at`` (``dropDuplicatesWithinWatermark``), so the state
-stays bounded on an endless log.  Lateness of the *client* clock
-(``sent_at``) never drops an event.
+is identical in every column and shares its seq.  Streams that count or copy
+events remember every seq they have taken, so an event counts once however
+late it or its copy arrives: there is no watermark that could drop it.  That
+state is one number for each event; on an endless log, keep it in the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from hirelake.sources import schemas
 
-# How long after an event's arrival a repeated delivery is still recognised.
-DEFAULT_DEDUP_DELAY = "7 days"
-
-
 def event_log_path(t, events_path: str | None = None) -> str:
     """Where the log's files are: an explicit folder or glob, else the
     catalogue's ``api_events`` location (a single file is read as a glob)."""
@@ -27,15 +23,15 @@ def event_log_path(t, events_path: str | None = None) -> str:
 
 def event_stream(spark: SparkSession, t, kinds: list[str] | None = None,
                  events_path: str | None = None, max_files_per_trigger: int | None = None,
-                 dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                 distinct: bool = True) -> DataFrame:
+    """The log's events of ``kinds``; with ``distinct``, repeated deliveries once."""
     reader = spark.readStream.schema(schemas.ddl("api_events"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(event_log_path(t, events_path))
     if kinds:
         events = events.filter(F.col("kind").isin(*kinds))
-    return (events.withWatermark("received_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return events.dropDuplicates(["seq"]) if distinct else events
 
 
 def run_to_end(query) -> None:

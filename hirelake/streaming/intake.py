@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.plans.intake import kind_stats
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
-from hirelake.streaming.common import DEFAULT_DEDUP_DELAY, event_stream, run_to_end
+from hirelake.streaming.common import event_stream, run_to_end
 
 
 def start_event_intake(spark: SparkSession, source, folder: str,
                        events_path: str | None = None,
-                       max_files_per_trigger: int | None = None,
-                       dedup_delay: str = DEFAULT_DEDUP_DELAY):
+                       max_files_per_trigger: int | None = None):
     t = catalog(spark, source)
-    events = event_stream(spark, t, None, events_path, max_files_per_trigger, dedup_delay)
+    events = event_stream(spark, t, None, events_path, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.repartitionByRange("kind", "seq").sortWithinPartitions("kind", "seq")

@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
-from hirelake.streaming.common import DEFAULT_DEDUP_DELAY, event_stream, run_to_end
+from hirelake.streaming.common import event_stream, run_to_end
 
 
 def start_job_view_counts(spark: SparkSession, source, folder: str,
                           events_path: str | None = None,
-                          max_files_per_trigger: int | None = None,
-                          dedup_delay: str = DEFAULT_DEDUP_DELAY):
+                          max_files_per_trigger: int | None = None):
     """Start the counting query (available-now trigger); returns the query."""
     t = catalog(spark, source)
-    views = event_stream(spark, t, ["job_view"], events_path, max_files_per_trigger, dedup_delay)
+    views = event_stream(spark, t, ["job_view"], events_path, max_files_per_trigger)
     active = (t.table("jobs").filter(F.col("status") == "active")
               .select(F.col("id").alias("job_id")).distinct())
     counts = (views.join(active, views["target_id"] == active["job_id"], "inner")

@@ -1,7 +1,9 @@
 """Continuous payment settlement with exactly-once grants.
 
-Each micro-batch of callbacks is verified, then settled against the current
-state of only the orders it names.  The batch writes its *changes* to
+Each micro-batch of callbacks is verified.  Only the orders it names are
+settled, from its callbacks and the ones that decided each order before (its
+first success and last failure), so the result does not depend on the order
+in which callbacks arrive, and late ones count without limit.  The batch writes its *changes* to
 ``batches/<batch_id>/`` (changed orders, new subscriptions, credits added,
 receipts, rejects), with the commit marker last, so a batch costs what its
 callbacks touch, not the size of the orders table.
@@ -9,9 +11,9 @@ callbacks touch, not the size of the orders table.
 Current state is derived from the committed batches: an order is the input
 row overlaid with its latest change, a wallet is the sum of its credits,
 a subscription is the user's latest one.  A batch replayed after a failure
-finds its marker and does nothing, and because an order already 'success'
-ignores every later callback, a repeated or late callback never credits
-twice.
+finds its marker and does nothing.  Credits and receipts are written only in the
+batch that settles an order first, so a repeated or late callback never
+credits twice.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from hirelake.plans.outputs import COMMIT_MARKER, is_committed, write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources import schemas
 from hirelake.sources.catalog import catalog
-from hirelake.streaming.common import DEFAULT_DEDUP_DELAY, event_stream, run_to_end
+from hirelake.streaming.common import event_stream, run_to_end
 
 ORDER_COLUMNS = schemas.columns("payment_orders")
 
@@ -96,7 +98,9 @@ def wallet_state(spark: SparkSession, folder: str) -> DataFrame | None:
     return merged.groupBy("user_id").agg(F.sum("balance").alias("balance"))
 
 
-def subscription_state(spark: SparkSession, folder: str) -> DataFrame | None:
+def all_subscriptions(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The plan of every order the stream has settled.  An earlier success that arrives
+    later moves the start of its order's plan, so each order's newest row counts."""
     upto = latest_compaction(spark, folder)
     parts = [] if upto is None else [spark.read.parquet(f"{folder}/compacted/{upto}/subscriptions")]
     later = [b for b in committed_batches(spark, folder) if upto is None or b > upto]
@@ -106,12 +110,45 @@ def subscription_state(spark: SparkSession, folder: str) -> DataFrame | None:
     if not parts:
         return None
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = merged.groupBy("user_id").agg(F.max_by(
-        F.struct(*[c for c in merged.columns if c != "user_id"]),
-        F.struct("started_at", "batch_id")).alias("_s"))
+    newest = merged.groupBy("order_id").agg(F.max_by(
+        F.struct(*[c for c in merged.columns if c != "order_id"]), "batch_id").alias("_s"))
+    return newest.select("order_id", "_s.*")
+
+
+def subscription_state(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Each user's latest plan."""
+    plans = all_subscriptions(spark, folder)
+    if plans is None:
+        return None
+    latest = plans.groupBy("user_id").agg(F.max_by(
+        F.struct(*[c for c in plans.columns if c != "user_id"]),
+        F.struct("started_at", "order_id")).alias("_s"))
     return latest.select("user_id", "_s.*")
 
 
+def deciding_callbacks(callbacks: DataFrame) -> DataFrame:
+    """The first success and the last failure of each order."""
+    ends = callbacks.groupBy(F.col("order_id").alias("_o")).agg(
+        F.min(F.when(F.col("is_success"), F.col("seq"))).alias("_ok"),
+        F.max(F.when(~F.col("is_success"), F.col("seq"))).alias("_fail"))
+    return (callbacks.join(ends, (F.col("order_id") == F.col("_o"))
+                           & ((F.col("seq") == F.col("_ok")) | (F.col("seq") == F.col("_fail"))))
+            .drop("_o", "_ok", "_fail").dropDuplicates(["seq"]))
+
+
+def decision_state(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame | None:
+    """Callbacks that decided orders in the committed batches."""
+    upto = latest_compaction(spark, folder, below)
+    parts = [] if upto is None else [spark.read.parquet(f"{folder}/compacted/{upto}/decisions")]
+    later = [b for b in committed_batches(spark, folder, below) if upto is None or b > upto]
+    decisions = _changes(spark, folder, later, "decisions")
+    if decisions is not None:
+        parts.append(decisions)
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def compact_settlement(spark: SparkSession, source, folder: str) -> int | None:
     """Fold every committed batch into one snapshot of orders, wallets and
     subscriptions under ``compacted/<last batch>/`` (commit marker last).  Later
@@ -129,7 +166,10 @@ def compact_settlement(spark: SparkSession, source, folder: str) -> int | None:
     if wallets is not None:
         tables["wallets"] = wallets
     if subs is not None:
-        tables["subscriptions"] = subs
+        tables["subscriptions"] = all_subscriptions(spark, folder)
+    decisions = decision_state(spark, folder)
+    if decisions is not None:
+        tables["decisions"] = deciding_callbacks(decisions)
     write_tables(spark, f"{folder}/compacted/{upto}", tables, mode="overwrite")
     return upto
 
@@ -143,27 +183,33 @@ def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batc
     # for the duration of this handler instead of recomputing the stream source.
     callbacks = callbacks.persist()
     if callbacks.isEmpty():
-        # A micro-batch that only advances the watermark changes nothing.
         callbacks.unpersist()
         return
     verified, unknown_gateway = verify_rows(callbacks, t.table("payment_orders"), secrets)
     verified = verified.persist()
     touched = verified.select(F.col("order_id").alias("_t")).distinct()
-    prior = order_state(spark, t, folder, below=batch_id).join(
+    earlier = decision_state(spark, folder, below=batch_id)
+    known = verified if earlier is None else verified.unionByName(
+        earlier.join(touched, F.col("order_id") == F.col("_t"), "left_semi"))
+    orders = t.table("payment_orders").select(*ORDER_COLUMNS).join(
         touched, F.col("order_id") == F.col("_t"), "left_semi")
-    settled, _, unknown_order = settle(prior.select(*ORDER_COLUMNS), verified)
-    was = prior.select(F.col("order_id").alias("_o"), F.col("newly_settled").alias("_was"))
-    now = settled.join(was, settled["order_id"] == was["_o"], "left").persist()
-    changed = now.select(
-        *ORDER_COLUMNS,
-        (F.col("newly_settled") | F.coalesce(F.col("_was"), F.lit(False))).alias("newly_settled"),
-        F.lit(batch_id).cast("long").alias("batch_id"))
+    settled, _, _ = settle(orders, known)
+    _, _, unknown_order = settle(orders, verified)
+    if earlier is None:
+        now = settled.withColumn("_was", F.lit(False)).persist()
+    else:
+        was = earlier.where("is_success").select(F.col("order_id").alias("_o")).distinct()
+        now = (settled.join(was, F.col("order_id") == F.col("_o"), "left")
+               .withColumn("_was", F.col("_o").isNotNull()).drop("_o").persist())
+    first_time = now.where(~F.col("_was"))
+    changed = now.select(*ORDER_COLUMNS, "newly_settled", F.lit(batch_id).cast("long").alias("batch_id"))
     write_tables(spark, target, {
         "order_changes": changed,
-        "new_subscriptions": subscriptions_from(now).withColumn(
+        "new_subscriptions": subscriptions_from(now, ("user_id", "order_id")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")),
-        "credits_added": wallets_from(now),
-        "receipts": receipts_from(now, t.table("users"), t.table("user_profiles")),
+        "credits_added": wallets_from(first_time),
+        "receipts": receipts_from(first_time, t.table("users"), t.table("user_profiles")),
+        "decisions": deciding_callbacks(known),
         "rejects": unknown_gateway.select("seq", "gateway", "reason").unionByName(
             unknown_order.select("seq", "gateway", "reason")),
     }, mode="overwrite")
@@ -173,13 +219,12 @@ def settle_batch(spark: SparkSession, t, folder: str, callbacks: DataFrame, batc
 
 def start_settlement(spark: SparkSession, source, folder: str,
                      secrets: GatewaySecrets = SANDBOX_SECRETS, events_path: str | None = None,
-                     max_files_per_trigger: int | None = None,
-                     dedup_delay: str = DEFAULT_DEDUP_DELAY, compact_every: int | None = None):
+                     max_files_per_trigger: int | None = None, compact_every: int | None = None):
     """Start settling the callback stream.  With ``compact_every`` the change
     history is compacted after every that-many committed batches."""
     t = catalog(spark, source)
     callbacks = event_stream(spark, t, ["payment_callback"], events_path,
-                             max_files_per_trigger, dedup_delay)
+                             max_files_per_trigger, distinct=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         settle_batch(spark, t, folder, batch, batch_id, secrets)

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import timedelta
 from decimal import Decimal
 
 
@@ -94,7 +95,7 @@ def test_settlement_stream_equals_batch_and_credits_once(spark):
             for r in batch.collect()}
     assert streamed == want
     batches = settlement.committed_batches(spark, out)
-    assert len(batches) >= 2       # watermark-only micro-batches may commit as well
+    assert len(batches) >= 2       # empty micro-batches commit nothing
     wallets = settlement.wallet_state(spark, out)
     assert {r["user_id"]: r["balance"] for r in wallets.collect()} == {"u1": 10}
     receipts = spark.read.parquet(*[f"{out}/batches/{b}/receipts" for b in batches])
@@ -131,3 +132,52 @@ def test_event_intake_stream_restart_drops_late_copies(spark):
     assert feed.count() == len(rows) == feed.select("seq").distinct().count()
     stats = {r["kind"]: r["events"] for r in intake.kind_stats(feed).collect()}
     assert stats == {"job_view": 16, "job_save": 8}
+
+
+def _days_later(rows, days):
+    """The same made-up events, received ``days`` later."""
+    return [(*r[:1], r[1] + timedelta(days=days), *r[2:]) for r in rows]
+
+
+def test_streams_count_events_that_arrive_weeks_late(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = os.path.join(base, "log")
+    views = [event(i, "job_view", target="j1") for i in range(1, 9)]
+    new = _days_later(views[3:], 40)
+    t = Catalog(spark, None, {"jobs": _jobs(spark)})
+    counts, feed = os.path.join(base, "counts"), os.path.join(base, "feed")
+    # The old events come after the new ones, in a later run.
+    for start, rows in enumerate([new, views[:3] + new[:2]]):
+        _write_parts(spark, log, [rows], start=start)
+        run_to_end(job_views.start_job_view_counts(spark, t, counts, events_path=log + "/*"))
+        run_to_end(intake.start_event_intake(spark, t, feed, events_path=log + "/*"))
+    assert [r["views"] for r in job_views.current_view_counts(spark, counts).collect()] == [8]
+    assert intake.feeds(spark, feed).count() == 8
+
+
+def test_settlement_does_not_depend_on_arrival_order(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log, out = os.path.join(base, "log"), os.path.join(base, "out")
+    calls = [_callback(3, "paytm", _paytm("O1", "T3", "TXN_SUCCESS")),
+             _callback(4, "paytm", _paytm("O5", "T4", "TXN_FAILURE")),
+             _callback(5, "paytm", _paytm("O1", "T5", "TXN_SUCCESS")),
+             _callback(6, "paytm", _paytm("O5", "T6", "TXN_FAILURE"))]
+    users = table(spark, "users", [{"id": "u1", "email": "u1@x.test", "role": "candidate",
+                                    "status": "active", "email_verified": True,
+                                    "phone_verified": False, "created_at": at(0),
+                                    "updated_at": at(0)}])
+    t = Catalog(spark, None, {"payment_orders": _orders(spark), "users": users,
+                              "user_profiles": table(spark, "user_profiles", [])})
+    for start, rows in enumerate([calls[2:], calls[:2]]):
+        _write_parts(spark, log, [rows], start=start)
+        run_to_end(settlement.start_settlement(spark, t, out, SECRETS, events_path=log + "/*",
+                                               compact_every=1))
+    verified, _ = billing.verify_rows(events_df(spark, calls), _orders(spark), SECRETS)
+    batch, _, _ = billing.settle(_orders(spark), verified)
+    fields = ["order_id", "status", "gateway_txn_id", "newly_settled"]
+    assert sorted(settlement.order_state(spark, t, out).select(*fields).collect()) == sorted(
+        batch.select(*fields).collect())
+    assert [r["balance"] for r in settlement.wallet_state(spark, out).collect()] == [10]
+    started = billing.subscriptions_from(batch).select("user_id", "order_id", "started_at").collect()
+    assert settlement.subscription_state(spark, out).select(
+        "user_id", "order_id", "started_at").collect() == started
