@@ -19,12 +19,14 @@ class SchemaMismatch(ValueError):
 
 def check_schema(spark: SparkSession, path: str, table: str) -> None:
     """Fail when a file lacks a declared column or stores it with another type.
-    Only the Parquet footer is read."""
+    An int column may be declared bigint: it reads without loss.  Only the Parquet
+    footer is read."""
     found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
     for name, kind in schemas.TABLES[table]:
         if name not in found:
             raise SchemaMismatch(f"{table}: missing column {name}")
-        if found[name].replace(" ", "") != kind.replace(" ", ""):
+        widened = (found[name], kind) == ("int", "bigint")
+        if not widened and found[name].replace(" ", "") != kind.replace(" ", ""):
             raise SchemaMismatch(f"{table}.{name}: stored as {found[name]}, declared {kind}")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.crypto import aes128_cbc_zero_iv_decrypt, hmac_sha256_hex
 from hirelake.operators import billing
+from hirelake.operators.views import add_logged_views
 from tests.events import at, event, events_df, table
 
 SECRETS = billing.GatewaySecrets(razorpay="rk-made-up", paytm="pk-made-up", freecash="fk",
@@ -199,3 +200,18 @@ def test_settlement_laws_on_sample_log(spark, sf001):
     # Settling the settled orders again with the same callbacks grants nothing.
     again, _, _ = billing.settle(settled.select(*t.table("payment_orders").columns), verified)
     assert again.filter("newly_settled").count() == 0
+
+
+def test_large_credit_counts_do_not_overflow(spark):
+    rows = [event(i, "order_request", "u1", body={"order_id": f"L{i}", "gateway": "payu", "credits": n})
+            for i, n in enumerate(["300000000", "2147483647", "99999999999"], 1)]
+    orders, rejects = billing.price_requests(events_df(spark, rows))
+    assert [(r["order_id"], r["amount"]) for r in orders.collect()] == [("L1", Decimal("3000000000.00"))]
+    assert {r["reason"] for r in rejects.collect()} == {"bad_credits"}
+
+
+def test_view_counts_pass_the_int_limit(spark):
+    jobs = table(spark, "jobs", [{"id": "j1", "company_id": "c1", "title": "t", "status": "active",
+                                  "views": 2**31 - 1, "created_at": at(0), "updated_at": at(0)}])
+    views = events_df(spark, [event(1, "job_view", target="j1")])
+    assert add_logged_views(jobs, views).first()["views"] == 2**31
