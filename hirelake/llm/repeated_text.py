@@ -11,8 +11,8 @@ be sorted:
 2. Whole runs.  If the text of a whole run occurs again, all its strings are repeated.
 3. Suffixes.  What is left are runs at the edges of repeated passages.  Their suffixes, and
    those of one run of each text that could match them, are range-partitioned by their
-   leading bytes at sampled splitters, sorted, and compared with their neighbours, also
-   across partition boundaries.
+   leading bytes at sampled splitters, sorted, and compared with their neighbours.  Equal
+   strings never end up on two sides of a splitter.
 
 Suffixes are compared by their first 8 bytes and a 64-bit hash of all ``LENGTH``.
 """
@@ -24,8 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from hirelake.plans.outputs import materialize
 
@@ -137,39 +138,54 @@ def _list_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of a sorted partition, the suffixes that equal a neighbour and are asked for, and,
-    marked ``edge``, its first and last one."""
-    held = first = None
+    """Of sorted suffixes, those that equal a neighbour and are asked for."""
+    held = None
     for batch in batches:
         if not len(batch):
             continue
         rows = batch.assign(equal=False) if held is None else pd.concat([held, batch.assign(equal=False)])
-        if first is None:
-            first = rows.iloc[:1]
         lead, digest, equal = rows["lead"].to_numpy(), rows["digest"].to_numpy(), rows["equal"].to_numpy(dtype=bool).copy()
         same = (lead[1:] == lead[:-1]) & (digest[1:] == digest[:-1])
         equal[1:] |= same
         equal[:-1] |= same
         rows = rows.assign(equal=equal)
+        # The last one may equal the first of the next batch.
         held, done = rows.iloc[-1:], rows.iloc[:-1]
-        yield done[done["equal"] & done["asked"]].drop(columns="equal").assign(edge=False)
+        yield done.loc[done["equal"] & done["asked"], ["key", "at"]]
     if held is not None:
-        yield held[held["equal"] & held["asked"]].drop(columns="equal").assign(edge=False)
-        ends = [held] if first[["key", "at"]].equals(held[["key", "at"]].set_index(first.index)) else [first, held]
-        yield pd.concat(ends).drop(columns="equal", errors="ignore").assign(edge=True)
+        yield held.loc[held["equal"] & held["asked"], ["key", "at"]]
 
 
 SUFFIX = "lead long, digest long, key long, at long, asked boolean"
 
 
-def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
-    """key and at of the asked suffixes that equal another one."""
-    order = ["lead", "digest", "key", "at"]
-    compared = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                           .mapInPandas(_compare_neighbours, SUFFIX + ", edge boolean"), "suffixes")
-    # Two rows for each partition at most; equal ones were cut apart by a boundary.
-    ends = compared.where("edge").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("lead", "digest")))
-    return compared.where("not edge").select("key", "at").union(ends.where("n > 1 and asked").select("key", "at"))
+def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, sample: int = 100_000) -> DataFrame:
+    """key and at of the asked suffixes, of ``total`` in ``runs``, that equal another one.
+
+    Splitters are quantiles of the leading bytes of about ``sample`` suffixes, those of an
+    even share of the texts.  Sampling texts first keeps the others from being read twice.
+    """
+    def suffixes(docs: DataFrame, runs: DataFrame) -> DataFrame:
+        return (docs.join(runs, F.col("key") == F.col("k")).dropDuplicates(["key"])
+                .select("key", "text", "runs").mapInPandas(_list_suffixes, SUFFIX))
+
+    share = F.lit(max(1, total // sample))
+    drawn = suffixes(docs.where(F.pmod("key", share) == 0), runs.where(F.pmod("k", share) == 0))
+    leads = np.sort(drawn.select("lead").toPandas()["lead"].to_numpy(dtype=np.int64))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 8 * parts
+    splitters = leads[np.arange(1, ranges) * len(leads) // ranges] if len(leads) else leads
+
+    @F.pandas_udf(IntegerType())
+    def range_of(lead: pd.Series, digest: pd.Series) -> pd.Series:
+        # Leading bytes so common that they fill several ranges are dealt over them by the
+        # hash of the whole string, so equal strings always meet.
+        low = np.searchsorted(splitters, lead.to_numpy(), side="left")
+        high = np.searchsorted(splitters, lead.to_numpy(), side="right")
+        return pd.Series((low + digest.to_numpy() % (high - low + 1)).astype("int32"))
+
+    return (suffixes(docs, runs).withColumn("range", range_of("lead", "digest")).repartition(parts, "range")
+            .drop("range").sortWithinPartitions("lead", "digest").mapInPandas(_compare_neighbours, "key long, at long"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -189,12 +205,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     to_sort = texts.groupBy(F.col("one.key").alias("k")).agg(F.collect_list(
         F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"),
                  (F.col("n") == 1).alias("asked"))).alias("runs"))
-    suffixes = (docs.join(to_sort, F.col("key") == F.col("k")).dropDuplicates(["key"])
-                .select("key", "text", "runs").mapInPandas(_list_suffixes, SUFFIX))
+    total = texts.agg(F.sum(F.col("one.last") - F.col("one.first") + 1)).first()[0] or 0
     span = lambda first, last: F.struct(F.col(first).alias("first"), (F.col(last) + LENGTH).alias("end"))
     spans = (candidates.where("alike").select("key", span("first", "last").alias("s"))
              .union(copied.select("key", span("first", "last").alias("s")))
-             .union(_repeated_suffixes(suffixes).select("key", span("at", "at").alias("s"))))
+             .union(_repeated_suffixes(docs, to_sort, total).select("key", span("at", "at").alias("s"))))
     return spans.groupBy(F.col("key").alias("k")).agg(F.collect_list("s").alias("spans"))
 
 
