@@ -123,6 +123,55 @@ def build_resumes(spark: SparkSession, source) -> DataFrame:
         F.array(*[F.lit(x) for x in RESUME_TEMPLATES]).alias("templates"))
 
 
+def candidate_sections(spark: SparkSession, source) -> DataFrame:
+    """Each user's education, certifications, languages and projects in resume order.
+
+    Education goes by its latest year, certifications by issue date and projects by
+    creation, newest first; languages go by name.  Rows without a user are left out."""
+    t = catalog(spark, source)
+    year = F.coalesce("passing_year", "end_year", "start_year")
+    education = t.table("candidate_education").select(
+        "user_id", F.lit("education").alias("section"), "id", F.col("institution").alias("name"),
+        F.col("degree").alias("detail"), year.cast("bigint").alias("newest"),
+        F.lit(None).cast("string").alias("word"))
+    section = F.col("section")
+    pick = lambda a, b, c: (F.when(section == "certifications", F.col(a))
+                            .when(section == "languages", F.col(b)).otherwise(F.col(c)))
+    newest = (F.when(section == "certifications", F.unix_date("issue_date").cast("bigint"))
+              .when(section == "projects", F.unix_micros("created_at")))
+    entries = (t.table("resume_entries").filter(section.isin("certifications", "languages", "projects"))
+               .select("user_id", "section", "id", pick("name", "language", "project_name").alias("name"),
+                       pick("issuing_organization", "proficiency_level", "technologies_used").alias("detail"),
+                       newest.alias("newest"), F.when(section == "languages", F.col("language")).alias("word")))
+    rows = education.unionByName(entries).filter(F.col("user_id").isNotNull())
+    numbered = ordering.number_rows(
+        rows, [F.col("newest").desc_nulls_last(), F.col("word").asc_nulls_last(), F.col("id").asc()],
+        ["user_id", "section"])
+    return numbered.select("user_id", "section", "position", "id", "name", "detail")
+
+
+CANDIDATE_SECTIONS_SQL = """
+WITH s AS (
+  SELECT user_id, 'education' AS section, id, institution AS name, degree AS detail,
+         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY
+             COALESCE(passing_year, end_year, start_year) DESC NULLS LAST, id) AS position
+  FROM candidate_education
+  UNION ALL
+  SELECT user_id, section, id, name, issuing_organization,
+         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY issue_date DESC NULLS LAST, id)
+  FROM resume_entries WHERE section = 'certifications'
+  UNION ALL
+  SELECT user_id, section, id, language, proficiency_level,
+         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY language NULLS LAST, id)
+  FROM resume_entries WHERE section = 'languages'
+  UNION ALL
+  SELECT user_id, section, id, project_name, technologies_used,
+         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST, id)
+  FROM resume_entries WHERE section = 'projects')
+SELECT user_id, section, position::INT AS position, id, name, detail FROM s WHERE user_id IS NOT NULL
+"""
+
+
 def candidate_applications(spark: SparkSession, source) -> DataFrame:
     """Each candidate's applications (any job status) with job and company, newest first."""
     t = catalog(spark, source)

@@ -242,15 +242,31 @@ FROM (SELECT DISTINCT category FROM skills WHERE is_active)
 """
 
 
-def active_industries(spark: SparkSession, source) -> DataFrame:
-    """Active industries by display order (NULL last), then id."""
-    t = catalog(spark, source)
-    rows = t.table("industries").filter(F.col("is_active") == F.lit(True))
+def _active_in_order(rows: DataFrame) -> DataFrame:
+    """Active rows by display order (NULL last), then id."""
+    rows = rows.filter(F.col("is_active") == F.lit(True)).select("id", "name", "display_order")
     numbered = ordering.number_rows(
         rows, [F.col("display_order").asc_nulls_last(), F.col("id").asc()])
     return numbered.select("position", "id", "name", "display_order")
 
 
+def active_industries(spark: SparkSession, source) -> DataFrame:
+    """Active industries in display order."""
+    return _active_in_order(catalog(spark, source).table("industries"))
+
+
+def active_job_categories(spark: SparkSession, source) -> DataFrame:
+    """Active job categories in display order."""
+    return _active_in_order(catalog(spark, source).table("job_categories"))
+
+
+ACTIVE_JOB_CATEGORIES_SQL = """
+SELECT (ROW_NUMBER() OVER (ORDER BY display_order NULLS LAST, id))::INT AS position, id, name,
+       display_order
+FROM job_categories WHERE is_active
+"""
+
+
 ACTIVE_INDUSTRIES_SQL = """
 SELECT (ROW_NUMBER() OVER (ORDER BY display_order NULLS LAST, id))::INT AS position, id, name,
        display_order

@@ -94,6 +94,28 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("kind", "string"), ("actor_id", "string"), ("target_id", "string"),
         ("gateway", "string"), ("body", "map<string,string>"),
     ],
+    "job_categories": [
+        ("id", "int"), ("name", "string"), ("description", "string"), ("display_order", "int"),
+        ("is_active", "boolean"), ("created_at", "timestamp"),
+    ],
+    "candidate_education": [
+        ("id", "string"), ("user_id", "string"), ("candidate_id", "string"),
+        ("institution", "string"), ("institution_name", "string"), ("degree", "string"),
+        ("field_of_study", "string"), ("highest_qualification", "string"),
+        ("university_college", "string"), ("start_year", "int"), ("end_year", "int"),
+        ("passing_year", "int"), ("start_date", "date"), ("end_date", "date"),
+        ("is_current", "boolean"), ("is_currently_studying", "boolean"), ("grade", "string"),
+        ("percentage_cgpa", "string"), ("grade_percentage", "decimal(5,2)"),
+        ("created_at", "timestamp"),
+    ],
+    "resume_entries": [
+        ("id", "string"), ("section", "string"), ("user_id", "string"),
+        ("candidate_id", "string"), ("name", "string"), ("certification_name", "string"),
+        ("issuing_organization", "string"), ("issue_date", "date"), ("expiry_date", "date"),
+        ("credential_url", "string"), ("created_at", "timestamp"), ("updated_at", "timestamp"),
+        ("language", "string"), ("proficiency_level", "string"), ("project_name", "string"),
+        ("description", "string"), ("technologies_used", "string"), ("project_url", "string"),
+    ],
 }
 
 # The eleven snapshot tables; api_events is the append-only log.

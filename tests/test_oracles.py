@@ -28,6 +28,8 @@ CASES = {
     "search_skills": (search.search_skills, search.SEARCH_SKILLS_SQL),
     "skill_categories": (search.skill_categories, search.SKILL_CATEGORIES_SQL),
     "active_industries": (search.active_industries, search.ACTIVE_INDUSTRIES_SQL),
+    "active_job_categories": (search.active_job_categories, search.ACTIVE_JOB_CATEGORIES_SQL),
+    "candidate_sections": (candidates.candidate_sections, candidates.CANDIDATE_SECTIONS_SQL),
     "platform_stats": (search.platform_stats, search.PLATFORM_STATS_SQL),
     "candidate_profiles": (candidates.candidate_profiles, candidates.CANDIDATE_PROFILES_SQL),
     "candidate_skill_list": (candidates.candidate_skill_list,
