@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm import tokenizing
 from hirelake.llm.common import running_totals
-from hirelake.llm.tokenizing import ChunkEncoder
 from hirelake.plans.outputs import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -38,13 +38,14 @@ class Capacity:
 
 def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int = 0) -> DataFrame:
     """The pieces of every document: its ids and ``end_id``, cut into ``max_tokens``
-    where longer; then the first piece is the shorter one.  A null text counts as empty."""
+    where longer; then the first piece is the shorter one.  ``tokenizer`` is a file of token
+    ranks.  A null text counts as empty."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = ChunkEncoder(tokenizer), int(end_id).to_bytes(4, "little")
+        encoding, end = tokenizing.load(tokenizer), int(end_id).to_bytes(4, "little")
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
-                ids = encoder.encode(text or "") + end
+                ids = tokenizing.encode(encoding, text or "") + end
                 n = len(ids) // 4
                 start, upto = 0, (n - 1) % max_tokens + 1
                 for piece in range(-(-n // max_tokens)):

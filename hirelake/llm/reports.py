@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document packed into sequences of 2048 tokens."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     capacity = packing.Capacity()
     return packing.pack(packing.cut_documents(_table(spark, folder, "documents"), tokenizer,
                                               capacity.tokens), capacity)

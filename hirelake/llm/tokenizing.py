@@ -1,45 +1,40 @@
-"""Fast exact encoding with a byte-level BPE tokenizer file.
+"""Exact byte-level BPE encoding from a file of token ranks.
 
-The tokenizer splits a text before it merges anything, and never joins a character to
-white space that follows it.  So a text can be cut before each run of spaces and line
-ends, and every distinct chunk needs encoding once.
+Files of ranks hold one token a line: its bytes in base64, and its id.  The next free id is
+that of the end-of-text mark, which is recognised in texts.
 """
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 from array import array
-
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: With any other white space, where runs begin and end is left to the tokenizer.
-OTHER_SPACE = re.compile(r"[^\S \n]")
-
-
-class ChunkEncoder:
-    """Encodes whole texts; keeps the ids of up to ``remember`` chunks."""
-
-    def __init__(self, path: str, remember: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in
-                self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as unsigned 32-bit integers."""
-        if OTHER_SPACE.search(text):
-            return self._plain([text])[0]
-        chunks = CHUNK.findall(text)
-        known = self.known
-        missing = list({c for c in chunks if c not in known})
-        if missing:
-            if len(known) + len(missing) > self.remember:
-                known.clear()
-                missing = list(set(chunks))
-            known.update(zip(missing, self._plain(missing)))
-        return b"".join([known[c] for c in chunks])
+from functools import lru_cache
+
+import tiktoken
+
+END_OF_TEXT = "<|endoftext|>"
+#: How a text is split before bytes are merged.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: White space before a word, but for its last character, is a piece of its own.  Very long
+#: runs exceed the splitter's stack, so texts holding any are cut there first.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=[^\S\x1c-\x1f](?:\S|[\x1c-\x1f]))")
+
+
+@lru_cache(maxsize=4)
+def load(path: str) -> tiktoken.Encoding:
+    """The encoding of a file of ranks; each Python process reads a file once."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """The text's ids as unsigned 32-bit integers."""
+    ids, start = array("I"), 0
+    for run in LONG_SPACE.finditer(text) if len(text) > 10000 else ():
+        ids.extend(encoding.encode(text[start:run.end()], allowed_special="all"))
+        start = run.end()
+    ids.extend(encoding.encode(text[start:], allowed_special="all"))
+    return ids.tobytes()
