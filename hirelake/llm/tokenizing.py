@@ -18,7 +18,7 @@ END_OF_TEXT = "<|endoftext|>"
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: White space before a word, but for its last character, is a piece of its own.  Very long
 #: runs exceed the splitter's stack, so texts holding any are cut there first.
-LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=[^\S\x1c-\x1f](?:\S|[\x1c-\x1f]))")
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{10000,}+")
 
 
 @lru_cache(maxsize=4)
@@ -34,7 +34,8 @@ def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
     """The text's ids as unsigned 32-bit integers."""
     ids, start = array("I"), 0
     for run in LONG_SPACE.finditer(text) if len(text) > 10000 else ():
-        ids.extend(encoding.encode(text[start:run.end()], allowed_special="all"))
-        start = run.end()
+        if run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()):
+            ids.extend(encoding.encode(text[start:run.end() - 1], allowed_special="all"))
+            start = run.end() - 1
     ids.extend(encoding.encode(text[start:], allowed_special="all"))
     return ids.tobytes()
