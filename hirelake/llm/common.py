@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.plans.outputs import materialize
+from hirelake.session import new_output_dir
 
 # White space that separates words: ASCII blanks only.
 BLANKS = " \t\n\x0b\f\r"
@@ -39,6 +40,14 @@ def byte_length(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, as a compressed table in the shared work folder.  Long tables of
+    numbers take a fraction of a checkpoint's space, and readers skip columns."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], totals: dict[str, Column],
                    group: Sequence[str] = ()) -> DataFrame:
     """Add, for each name in ``totals``, the sum of that column over all rows of the

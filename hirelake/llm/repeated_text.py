@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from hirelake.plans.outputs import materialize
+from hirelake.llm.common import written
 
 LENGTH = 400
 #: Bytes on both sides of an anchor that must repeat; the anchor is the best of REACH places.
@@ -164,10 +164,12 @@ def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, sample: int
 
     Splitters are quantiles of the leading bytes of about ``sample`` suffixes, those of an
     even share of the texts.  Sampling texts first keeps the others from being read twice.
+    Further columns of ``docs`` go along unused: a caller that joins the same columns by key
+    then shares this shuffle of the texts.
     """
     def suffixes(docs: DataFrame, runs: DataFrame) -> DataFrame:
         return (docs.join(runs, F.col("key") == F.col("k")).dropDuplicates(["key"])
-                .select("key", "text", "runs").mapInPandas(_list_suffixes, SUFFIX))
+                .select(*docs.columns, "runs").mapInPandas(_list_suffixes, SUFFIX))
 
     share = F.lit(max(1, total // sample))
     drawn = suffixes(docs.where(F.pmod("key", share) == 0), runs.where(F.pmod("k", share) == 0))
@@ -190,16 +192,16 @@ def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, sample: int
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``spans`` (arrays of first byte and end, in any order, overlapping) of all repeated
-    strings by ``key`` of ``docs`` (key, text); no row for texts without any."""
-    runs = materialize(docs.where(F.octet_length("text") >= LENGTH)
-                       .mapInPandas(_find_runs, "key long, first long, last long, around long, whole long"), "runs")
+    strings by ``key`` of ``docs`` (key, text, ...); no row for texts without any."""
+    runs = written(docs.select("key", "text").where(F.octet_length("text") >= LENGTH)
+                   .mapInPandas(_find_runs, "key long, first long, last long, around long, whole long"), "runs")
     again = (runs.groupBy(F.col("around").alias("a"))
              .agg(F.count(F.lit(1)).alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
              .where("n > 1").drop("n"))
-    candidates = materialize(runs.join(again, F.col("around") == F.col("a")).drop("a"), "candidates")
+    candidates = written(runs.join(again, F.col("around") == F.col("a")).drop("a"), "candidates")
     mixed = candidates.where("not alike")
     one = F.min(F.struct("key", "first", "last"))
-    texts = materialize(mixed.groupBy(F.col("around").alias("a"), F.col("whole").alias("w"))
+    texts = written(mixed.groupBy(F.col("around").alias("a"), F.col("whole").alias("w"))
                         .agg(F.count(F.lit(1)).alias("n"), one.alias("one")), "run-texts")
     copied = mixed.join(texts.where("n > 1"), (F.col("around") == F.col("a")) & (F.col("whole") == F.col("w")))
     to_sort = texts.groupBy(F.col("one.key").alias("k")).agg(F.collect_list(
@@ -233,7 +235,7 @@ def _with_spans(rows: DataFrame, key: Column) -> DataFrame:
     """``rows`` (doc_id, text, ...) with the repeated ``spans`` of their texts.  Rows equal in
     id and text share a key: each of them is found repeated in the other."""
     keyed = rows.withColumn("key", key)
-    return keyed.join(repeated_spans(keyed.select("key", "text")), F.col("key") == F.col("k"), "left")
+    return keyed.join(repeated_spans(keyed.drop("row")), F.col("key") == F.col("k"), "left")
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
