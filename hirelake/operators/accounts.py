@@ -137,22 +137,39 @@ def resolve(users: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return resolved, rejects
 
 
+def link_accounts(users: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(new users, provider links with the user each belongs to, existing users whose
+    email a login verified for the first time).  Should several users share an email,
+    the link belongs to the smallest id."""
+    new_users = resolved.filter(F.col("outcome") == "created").select(
+        event_uuid("user").alias("id"), "email", "role", F.lit("active").alias("status"),
+        F.lit(True).alias("email_verified"), F.col("received_at").alias("created_at"))
+    owners = (users.select("email", "id").unionByName(new_users.select("email", "id"))
+              .groupBy("email").agg(F.min("id").alias("user_id")))
+    links = (resolved.filter(F.col("outcome") != "known")
+             .select(event_uuid("oauth").alias("id"), "provider", "provider_id", "email", "outcome")
+             .join(owners, "email", "left")
+             .select("id", "user_id", "provider", "provider_id", "email", "outcome"))
+    linked = links.filter(F.col("outcome") == "linked").select(F.col("user_id").alias("_linked"))
+    verified = (users.filter(~F.coalesce("email_verified", F.lit(False)))
+                .join(linked, F.col("id") == F.col("_linked"), "left_semi")
+                .withColumn("email_verified", F.lit(True)))
+    return new_users, links, verified
+
+
 def resolve_identities(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Link provider logins to accounts: known link, same email, else a new user."""
     t = catalog(spark, source)
-    resolved, rejects = resolve(t.table("users"), feed(t, "oauth_login"))
+    users = t.table("users")
+    resolved, rejects = resolve(users, feed(t, "oauth_login"))
     created = resolved.filter(F.col("outcome") == "created")
-    new_users = created.select(
-        event_uuid("user").alias("id"), "email", "role", F.lit("active").alias("status"),
-        F.lit(True).alias("email_verified"), F.col("received_at").alias("created_at"))
+    new_users, links, verified = link_accounts(users, resolved)
     profiles = created.select(event_uuid("profile").alias("id"),
                               event_uuid("user").alias("user_id"), "first_name", "last_name",
                               F.col("received_at").alias("created_at"))
-    links = resolved.filter(F.col("outcome") != "known").select(
-        event_uuid("oauth").alias("id"), "provider", "provider_id", "email", "outcome")
     written = write_tables(spark, new_output_dir(spark, "identities", out), {
         "resolved": resolved, "new_users": new_users, "profile_stubs": profiles,
-        "oauth_accounts": links, "rejects": rejects})
+        "oauth_accounts": links, "verified_users": verified, "rejects": rejects})
     return written["resolved"].select("seq", "outcome", "email", "first_name", "last_name")
 
 

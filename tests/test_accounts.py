@@ -65,6 +65,20 @@ def test_identity_waterfall(spark):
     assert [r["seq"] for r in rejects.collect()] == [5]
 
 
+def test_links_name_their_user(spark):
+    rows = [event(i, "oauth_login", body={"provider": p, "provider_id": str(i), "email": e, "name": "N"})
+            for i, p, e in [(1, "g", "old@x.test"), (2, "g", "new@x.test"), (3, "l", "new@x.test"),
+                            (4, "g", "sure@x.test")]]
+    users = spark.createDataFrame([("u1", "old@x.test", False), ("u2", "sure@x.test", True),
+                                   ("u3", "idle@x.test", False)], "id string, email string, email_verified boolean")
+    resolved, _ = accounts.resolve(users, events_df(spark, rows))
+    new_users, links, verified = accounts.link_accounts(users, resolved)
+    new_id = new_users.first()["id"]
+    assert {(r["provider_id"], r["user_id"]) for r in links.collect()} == {
+        ("1", "u1"), ("2", new_id), ("3", new_id), ("4", "u2")}
+    assert [tuple(r) for r in verified.collect()] == [("u1", "old@x.test", True)]
+
+
 def test_code_attempts_replay(spark):
     exp = at(10).isoformat() + "+00:00"
     rows = [
