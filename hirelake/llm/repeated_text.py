@@ -1,10 +1,10 @@
 """Removal of long passages that occur more than once anywhere in a corpus.
 
-A byte goes if it lies in a string of ``LENGTH`` bytes that also starts somewhere else.
+A byte goes if it lies in a string of ``length`` bytes that also starts somewhere else.
 That is what neighbours in a sorted list of all suffixes show, but most suffixes need not
 be sorted:
 
-1. Anchors.  Every string of ``LENGTH`` bytes has one anchor near its middle, chosen by its
+1. Anchors.  Every string of ``length`` bytes has one anchor near its middle, chosen by its
    own bytes (the smallest hash in reach), so equal strings have equal anchors in equal
    places.  Neighbouring strings share anchors and form runs.  A run whose anchor's
    surroundings occur once in the corpus has no repeated string.
@@ -14,13 +14,14 @@ be sorted:
    leading bytes at sampled splitters, sorted, and compared with their neighbours.  Equal
    strings never end up on two sides of a splitter.
 
-Suffixes are compared by their first 8 bytes and a 64-bit hash of all ``LENGTH``.
+Suffixes are compared by their first 8 bytes and a 64-bit hash of all ``length``.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,8 @@ from pyspark.sql.types import IntegerType
 
 from hirelake.llm.common import written
 
+#: Bytes of the shortest passage that is cut, unless a caller names another length.
 LENGTH = 400
-#: Bytes on both sides of an anchor that must repeat; the anchor is the best of REACH places.
-AROUND = 100
-REACH = LENGTH - 2 * AROUND + 1
 #: Strings looked at together; longer texts are taken in steps.
 STEP = 1 << 20
 
@@ -57,13 +56,13 @@ _tables: dict[str, np.ndarray] = {}
 
 
 class Block:
-    """Hashes of all strings in one stretch of bytes."""
+    """Hashes of all strings of ``length`` bytes in one stretch of bytes."""
 
-    def __init__(self, raw: np.ndarray):
+    def __init__(self, raw: np.ndarray, length: int):
         if len(_tables.get("up", ())) <= len(raw):
             size = 1 << (len(raw) + 1).bit_length()
             _tables.update(up=_powers(_BASE, size), down=_powers(pow(_BASE, -1, 1 << 64), size))
-        self.raw = raw
+        self.raw, self.length = raw, length
         self.sums = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum(_BYTES[raw] * _tables["up"][:len(raw)], out=self.sums[1:])
 
@@ -77,39 +76,42 @@ class Block:
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First and last start of each run of strings, the hash of its anchor's
         surroundings, and the hash of its whole text."""
-        n = len(self.raw) - LENGTH + 1
-        places = np.arange(n + REACH - 1, dtype=np.uint64)
-        grams = self.leading()[AROUND:AROUND + len(places)].astype(np.uint64)
+        # Bytes on both sides of an anchor that must repeat; the anchor is the best of ``reach`` places.
+        around = self.length // 4
+        reach = self.length - 2 * around + 1
+        n = len(self.raw) - self.length + 1
+        places = np.arange(n + reach - 1, dtype=np.uint64)
+        grams = self.leading()[around:around + len(places)].astype(np.uint64)
         rated = (_mixed(grams) >> np.uint64(32) << np.uint64(32)) | places
-        # The smallest of each REACH neighbours: the end of one block, the start of the next.
-        padded = np.full(-(-len(rated) // REACH) * REACH, np.iinfo(np.uint64).max, dtype=np.uint64)
+        # The smallest of each ``reach`` neighbours: the end of one block, the start of the next.
+        padded = np.full(-(-len(rated) // reach) * reach, np.iinfo(np.uint64).max, dtype=np.uint64)
         padded[:len(rated)] = rated
-        blocks = padded.reshape(-1, REACH)
+        blocks = padded.reshape(-1, reach)
         ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
-        behind = np.minimum.accumulate(blocks, axis=1).ravel()[REACH - 1:REACH - 1 + n]
+        behind = np.minimum.accumulate(blocks, axis=1).ravel()[reach - 1:reach - 1 + n]
         anchor = (np.minimum(ahead, behind) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
         last = np.append(first[1:] - 1, n - 1)
-        at = anchor[first] + AROUND
-        whole = self.hashes(first, last + LENGTH) ^ _mixed((at - first).astype(np.uint64))
-        return first, last, self.hashes(at - AROUND, at + AROUND), whole
+        at = anchor[first] + around
+        whole = self.hashes(first, last + self.length) ^ _mixed((at - first).astype(np.uint64))
+        return first, last, self.hashes(at - around, at + around), whole
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), dtype=np.uint8)
 
 
-def _blocks(text: str | None) -> Iterator[tuple[int, Block]]:
+def _blocks(text: str | None, length: int) -> Iterator[tuple[int, Block]]:
     raw = _bytes(text)
-    for start in range(0, len(raw) - LENGTH + 1, STEP):
-        yield start, Block(raw[start:start + STEP + LENGTH - 1])
+    for start in range(0, len(raw) - length + 1, STEP):
+        yield start, Block(raw[start:start + STEP + length - 1], length)
 
 
-def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _find_runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
         for key, text in zip(batch["key"].tolist(), batch["text"]):
-            for start, block in _blocks(text):
+            for start, block in _blocks(text, length):
                 first, last, around, whole = block.runs()
                 found.append((np.full(len(first), key), first + start, last + start, around.view(np.int64),
                               whole.view(np.int64)))
@@ -118,12 +120,12 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                         map(np.concatenate, zip(*found)))))
 
 
-def _list_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _list_suffixes(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Leading bytes and hash of every string in the given runs of a text."""
     for batch in batches:
         for key, text, runs in zip(batch["key"].tolist(), batch["text"], batch["runs"]):
             found, spans = [], [(r["first"], r["last"], r["asked"]) for r in runs]
-            for start, block in _blocks(text):
+            for start, block in _blocks(text, length):
                 leading = None
                 for first, last, asked in spans:
                     if not start <= first < start + STEP:
@@ -131,7 +133,7 @@ def _list_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     leading = block.leading() if leading is None else leading
                     at = np.arange(first - start, last - start + 1)
                     found.append((leading[at].astype(np.uint64).view(np.int64),
-                                  block.hashes(at, at + LENGTH).view(np.int64), at + start, np.full(len(at), asked)))
+                                  block.hashes(at, at + length).view(np.int64), at + start, np.full(len(at), asked)))
             if found:
                 lead, digest, at, asked = map(np.concatenate, zip(*found))
                 yield pd.DataFrame({"lead": lead, "digest": digest, "key": key, "at": at, "asked": asked})
@@ -159,7 +161,8 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 SUFFIX = "lead long, digest long, key long, at long, asked boolean"
 
 
-def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, sample: int = 100_000) -> DataFrame:
+def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, length: int,
+                       sample: int = 100_000) -> DataFrame:
     """key and at of the asked suffixes, of ``total`` in ``runs``, that equal another one.
 
     Splitters are quantiles of the leading bytes of about ``sample`` suffixes, those of an
@@ -169,7 +172,7 @@ def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, sample: int
     """
     def suffixes(docs: DataFrame, runs: DataFrame) -> DataFrame:
         return (docs.join(runs, F.col("key") == F.col("k")).dropDuplicates(["key"])
-                .select(*docs.columns, "runs").mapInPandas(_list_suffixes, SUFFIX))
+                .select(*docs.columns, "runs").mapInPandas(partial(_list_suffixes, length=length), SUFFIX))
 
     share = F.lit(max(1, total // sample))
     drawn = suffixes(docs.where(F.pmod("key", share) == 0), runs.where(F.pmod("k", share) == 0))
@@ -190,11 +193,11 @@ def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, sample: int
             .drop("range").sortWithinPartitions("lead", "digest").mapInPandas(_compare_neighbours, "key long, at long"))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``spans`` (arrays of first byte and end, in any order, overlapping) of all repeated
     strings by ``key`` of ``docs`` (key, text, ...); no row for texts without any."""
-    runs = written(docs.select("key", "text").where(F.octet_length("text") >= LENGTH)
-                   .mapInPandas(_find_runs, "key long, first long, last long, around long, whole long"), "runs")
+    runs = written(docs.select("key", "text").where(F.octet_length("text") >= length)
+                   .mapInPandas(partial(_find_runs, length=length), "key long, first long, last long, around long, whole long"), "runs")
     again = (runs.groupBy(F.col("around").alias("a"))
              .agg(F.count(F.lit(1)).alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
              .where("n > 1").drop("n"))
@@ -208,10 +211,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"),
                  (F.col("n") == 1).alias("asked"))).alias("runs"))
     total = texts.agg(F.sum(F.col("one.last") - F.col("one.first") + 1)).first()[0] or 0
-    span = lambda first, last: F.struct(F.col(first).alias("first"), (F.col(last) + LENGTH).alias("end"))
+    span = lambda first, last: F.struct(F.col(first).alias("first"), (F.col(last) + length).alias("end"))
     spans = (candidates.where("alike").select("key", span("first", "last").alias("s"))
              .union(copied.select("key", span("first", "last").alias("s")))
-             .union(_repeated_suffixes(docs, to_sort, total).select("key", span("at", "at").alias("s"))))
+             .union(_repeated_suffixes(docs, to_sort, total, length).select("key", span("at", "at").alias("s"))))
     return spans.groupBy(F.col("key").alias("k")).agg(F.collect_list("s").alias("spans"))
 
 
@@ -231,16 +234,16 @@ def _kept(raw: bytes, cuts: list[tuple[int, int]]) -> bytes:
     return b"".join(raw[a:b] for a, b in zip(starts, ends))
 
 
-def _with_spans(rows: DataFrame, key: Column) -> DataFrame:
+def _with_spans(rows: DataFrame, key: Column, length: int) -> DataFrame:
     """``rows`` (doc_id, text, ...) with the repeated ``spans`` of their texts.  Rows equal in
     id and text share a key: each of them is found repeated in the other."""
     keyed = rows.withColumn("key", key)
-    return keyed.join(repeated_spans(keyed.drop("row")), F.col("key") == F.col("k"), "left")
+    return keyed.join(repeated_spans(keyed.drop("row"), length), F.col("key") == F.col("k"), "left")
 
 
-def removal_report(docs: DataFrame) -> DataFrame:
+def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the bytes left of every row.
-    Null texts count as empty; texts under ``LENGTH`` bytes lose nothing."""
+    Null texts count as empty; texts under ``length`` bytes lose nothing."""
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -252,12 +255,12 @@ def removal_report(docs: DataFrame) -> DataFrame:
                 doc_id=batch["doc_id"].astype("Int64"))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return _with_spans(rows, F.xxhash64("doc_id", "text")).select("doc_id", "text", "spans").mapInPandas(
+    return _with_spans(rows, F.xxhash64("doc_id", "text"), length).select("doc_id", "text", "spans").mapInPandas(
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated bytes cut out of ``text``, and ``n_chars``, if there is one,
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with strings of ``length`` bytes that repeat cut out of ``text``, and ``n_chars``, if there is one,
     counted anew.  A character that is only partly repeated stays whole."""
     def cut(text: str | None, spans: list | None) -> str | None:
         if spans is None or text is None:
@@ -276,7 +279,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([cut(t, s) for t, s in zip(text, spans)], dtype=object)
 
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
-    done = _with_spans(rows, F.xxhash64("doc_id", "text")).withColumn(
+    done = _with_spans(rows, F.xxhash64("doc_id", "text"), length).withColumn(
         "left", F.when(F.col("spans").isNull(), F.col("text")).otherwise(left("text", "spans")))
     new = {"text": F.col("left"), "n_chars": F.length("left").cast(docs.schema["n_chars"].dataType)
            if "n_chars" in docs.columns else None}
