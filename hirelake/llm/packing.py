@@ -6,11 +6,11 @@ planned on the counts of pieces by length - at most one number for each length -
 the same as placing every piece in turn, longest first: a piece goes to the open sequence
 that has room in every respect and the smallest weighted residual afterwards.  Each piece
 then looks its place up by length and by its rank among the pieces of that length.
+Token ids stay with their piece: a sequence is its pieces' ids in the order of ``offset``.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm import tokenizing
-from hirelake.llm.common import running_totals
-from hirelake.plans.outputs import materialize
+from hirelake.llm.common import running_totals, written
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,8 @@ class Capacity:
 
 def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int = 0) -> DataFrame:
     """The pieces of every document: its ids and ``end_id``, cut into ``max_tokens``
-    where longer; then the first piece is the shorter one.  ``tokenizer`` is a file of token
+    where longer; then the first piece is the shorter one.  ``ids`` holds each id in 4 bytes,
+    the lowest first.  ``tokenizer`` is a file of token
     ranks.  A null text counts as empty."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, end = tokenizing.load(tokenizer), int(end_id).to_bytes(4, "little")
@@ -49,9 +49,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int
                 n = len(ids) // 4
                 start, upto = 0, (n - 1) % max_tokens + 1
                 for piece in range(-(-n // max_tokens)):
-                    out.append((doc_id, piece, start, upto - start, zlib.crc32(ids[4 * start:4 * upto])))
+                    out.append((doc_id, piece, start, upto - start, ids[4 * start:4 * upto]))
                     start, upto = upto, upto + max_tokens
-            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
             yield frame.astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
@@ -97,9 +97,10 @@ def plan_sequences(counts: dict[int, int], capacity: Capacity) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """``pieces`` with sequence_id and offset.  Lengths must be 1 to ``capacity.tokens``.
+    """``pieces``, ids included, with sequence_id and offset.  Lengths must be 1 to ``capacity.tokens``.
     Repeated rows are packed one by one; an empty table gives an empty result."""
-    pieces = materialize(pieces, "pieces")
+    columns = pieces.columns
+    pieces = written(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     # At most one row for each possible length.
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
@@ -116,7 +117,11 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
         return pd.DataFrame({"sequence_id": row[:, 3] + ahead // row[:, 2],
                              "offset": row[:, 4] + ahead % row[:, 2] * length})
 
-    ranked = running_totals(pieces, [F.xxhash64("doc_id", "piece"), F.col("doc_id"), F.col("piece"),
-                                     F.col("ids_crc32")], {"_rank": F.lit(1)}, ["length"])
-    return (ranked.withColumn("_at", place("length", F.col("_rank").cast("long")))
-            .select(*pieces.columns, "_at.sequence_id", "_at.offset"))
+    # The ids stay behind while pieces are ranked, and are moved once, to their places.
+    ranked = running_totals(
+        pieces.select(F.col("_piece").alias("_placed"), "doc_id", "piece", "length", F.crc32("ids").alias("_crc")),
+        [F.xxhash64("doc_id", "piece"), F.col("doc_id"), F.col("piece"), F.col("_crc"), F.col("_placed")],
+        {"_rank": F.lit(1)}, ["length"])
+    places = ranked.select("_placed", place("length", F.col("_rank").cast("long")).alias("_at"))
+    return (pieces.join(places, F.col("_piece") == F.col("_placed"))
+            .select(*columns, "_at.sequence_id", "_at.offset"))

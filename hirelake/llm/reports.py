@@ -39,8 +39,10 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Every document packed into sequences of 2048 tokens."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     capacity = packing.Capacity()
-    return packing.pack(packing.cut_documents(_table(spark, folder, "documents"), tokenizer,
-                                              capacity.tokens), capacity)
+    packed = packing.pack(packing.cut_documents(_table(spark, folder, "documents"), tokenizer,
+                                                capacity.tokens), capacity)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
