@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirelake.llm import (mixing, packing, quality_model, quality_rules, sharding, simhash,
                           token_counts, vector_search, warc)
 from hirelake.llm import repeated_text as repeated
-from hirelake.llm.common import word_count
+from hirelake.llm.common import byte_length, word_count
 from hirelake.session import new_output_dir
 
 
@@ -48,7 +48,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in one of 24 shards of near-equal bytes."""
     placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), 24)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    return placed.select("doc_id", (byte_length(F.col("text")) + 8).alias("size"),
+                         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 

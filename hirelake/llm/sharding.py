@@ -4,7 +4,7 @@ A document's key is the hash of its text followed by the hash of its id, so equa
 lie side by side and a large group of them can still be cut.  Keys are sampled with a
 chance proportional to size; quantiles of the sample cut the key space into many ranges
 that are summed in parallel.  Ranges that hold a shard boundary are subdivided at the
-exact byte.
+exact byte.  Whole documents move to their range, once, and from there to their shard.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import byte_length
+from hirelake.llm.common import byte_length, written
 from hirelake.plans.outputs import materialize
 
 # The low bits of a key tell copies of one text apart.
@@ -36,10 +36,10 @@ def _sampled_splitters(rows: DataFrame, total: int, ranges: int, per_range: int)
 
 def shard_by_bytes(docs: DataFrame, shards: int = 24, rows_per_range: int = 500_000,
                    samples_per_range: int = 32, slack: float = 0.02) -> DataFrame:
-    """doc_id, size, text_crc32, ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0
-    within the shard) of every document.
+    """``docs``, all columns included, with ``shard`` (0 to shards - 1) and ``slot`` (gapless
+    from 0 within the shard).
 
-    Size is the UTF-8 bytes of the text plus 8.  Shards differ by about one document at
+    A document's size is the UTF-8 bytes of the text plus 8.  Shards differ by about one document at
     most.  A group of equal texts of up to ``slack`` of a shard stays whole; larger groups
     are cut where balance asks for it.  Null texts count as empty.  Repeated rows are
     placed one by one.  An empty table gives an empty result.
@@ -47,9 +47,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24, rows_per_range: int = 500_
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     group = F.shiftleft(F.shiftright(F.xxhash64(text), TIE_BITS), TIE_BITS)
-    rows = materialize(docs.select(
-        "doc_id", (byte_length(F.col("text")) + 8).alias("size"), F.crc32(text).alias("text_crc32"),
-        group.bitwiseOR(F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))).alias("key")), "shard-keys")
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", (byte_length(F.col("text")) + 8).alias("size"),
+                        group.bitwiseOR(F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))).alias("key"))
+    rows = materialize(keyed.select("doc_id", "size", "key"), "shard-keys")
     count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = max(8 * shards, -(-count // rows_per_range))
     splitters = _sampled_splitters(rows, total, ranges, samples_per_range)
@@ -58,25 +58,27 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24, rows_per_range: int = 500_
     def range_of(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(splitters, key.to_numpy(), side="right").astype("int32"))
 
-    ranged = rows.withColumn("range", range_of("key"))
+    inside = Window.partitionBy("range").orderBy("key", "doc_id", "size", F.crc32("row.text"))
+    ranged = written(
+        keyed.withColumn("range", range_of("key"))
+        .withColumn("b", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("n", F.row_number().over(inside)).drop("doc_id"), "shard-ranges")
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (ranged.groupBy("range").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n"))
-              .select(F.col("range").alias("_range"), F.coalesce(F.sum("b").over(earlier), F.lit(0)).alias("b0"),
-                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n0")))
-    inside = Window.partitionBy("range").orderBy("key", "doc_id", "size", "text_crc32")
-    placed = materialize(
-        ranged.withColumn("b", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("n", F.row_number().over(inside))
-        .join(starts, F.col("range") == F.col("_range"))
-        .select("doc_id", "size", "text_crc32", "key", (F.col("b0") + F.col("b") - F.col("size")).alias("at"),
-                (F.col("n0") + F.col("n") - 1).alias("rank")), "shard-places")
+    # One row for each range.
+    starts = F.broadcast(
+        ranged.groupBy("range").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n"))
+        .select(F.col("range").alias("_range"), F.coalesce(F.sum("b").over(earlier), F.lit(0)).alias("b0"),
+                F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n0")))
+    placed = (ranged.join(starts, F.col("range") == F.col("_range"))
+              .select("row", "size", "key", (F.col("b0") + F.col("b") - F.col("size")).alias("at"),
+                      (F.col("n0") + F.col("n") - 1).alias("rank")))
 
     cuts = F.array(*[F.lit(i) for i in _boundaries(placed, total, shards, slack)])
     sharded = placed.withColumn("shard", F.size(F.filter(cuts, lambda c: c <= F.col("at"))))
     # One row for each shard.
     first = F.broadcast(sharded.groupBy(F.col("shard").alias("_shard")).agg(F.min("rank").alias("_first")))
     return sharded.join(first, F.col("shard") == F.col("_shard")).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("rank") - F.col("_first")).alias("slot"))
+        "row.*", "shard", (F.col("rank") - F.col("_first")).alias("slot"))
 
 
 def _boundaries(placed: DataFrame, total: int, shards: int, slack: float) -> list[int]:
