@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import (mixing, packing, quality_model, quality_rules, sharding, simhash,
+from hirelake.llm import (mixing, packing, periodic_runs, quality_model, quality_rules, sharding, simhash,
                           token_counts, vector_search, warc)
 from hirelake.llm import repeated_text as repeated
 from hirelake.llm.common import byte_length, word_count
@@ -93,3 +93,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return repeated.removal_report(_table(spark, folder, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many runs every document (doc_id, text) has, its longest one, and checksums of all
+    runs and of the text with one period left of each."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).select("row.doc_id", "runs", "collapsed")
+    # Longest first, then the earlier start, then the shorter period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
