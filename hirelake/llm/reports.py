@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import (mixing, packing, periodic_runs, quality_model, quality_rules, sharding, simhash,
-                          token_counts, vector_search, warc)
+                          token_counts, token_files, vector_search, warc)
 from hirelake.llm import repeated_text as repeated
 from hirelake.llm.common import byte_length, word_count
 from hirelake.session import new_output_dir
@@ -108,3 +108,11 @@ def run_report(docs: DataFrame) -> DataFrame:
         (-F.col("best.period")).alias("period"),
         F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_files_report(spark: SparkSession, folder: str, tokenizer: str | None = None, out: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, read them back and list every document's place."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    out = new_output_dir(spark, "token-files", out)
+    token_files.write_tokens(_table(spark, folder, "documents"), out, tokenizer)
+    return token_files.read_documents(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
