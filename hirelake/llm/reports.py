@@ -3,13 +3,14 @@ applies one corpus operator to every row of its table."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import (mixing, packing, periodic_runs, quality_model, quality_rules, sharding, simhash,
-                          token_counts, token_files, vector_search, warc)
+                          token_counts, token_files, vector_codes, vector_search, warc)
 from hirelake.llm import repeated_text as repeated
 from hirelake.llm.common import byte_length, word_count
 from hirelake.session import new_output_dir
@@ -116,3 +117,14 @@ def token_files_report(spark: SparkSession, folder: str, tokenizer: str | None =
     out = new_output_dir(spark, "token-files", out)
     token_files.write_tokens(_table(spark, folder, "documents"), out, tokenizer)
     return token_files.read_documents(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of 4 bytes and its error, the errors of each label and a checksum of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"))
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
