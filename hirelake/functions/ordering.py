@@ -10,6 +10,8 @@
 * ``first_rows_per_group`` keeps the first n rows per group; Spark plans it
   as a partial window-group limit before the shuffle, so a hot group ships
   at most n rows per map task.
+* ``before_each`` tells every row what earlier rows of its group hold, over the same kind
+  of range shuffle; only groups cut by a partition's edge are carried over.
 * ``top_rows`` / ``page_rows`` take a bounded global prefix (one ordered take).
 """
 
@@ -104,3 +106,50 @@ def attach_group_values(df: DataFrame, keys: Sequence[str], values: dict[str, Co
         c = df[k].eqNullSafe(grouped[a])
         cond = c if cond is None else cond & c
     return df.join(grouped, cond, "left").drop(*alias.values())
+
+
+def before_each(df: DataFrame, group: Sequence[str], order: str, latest: dict[str, Column] | None = None,
+                total: dict[str, Column] | None = None, following: dict[str, Column] | None = None) -> DataFrame:
+    """Each row with what other rows of its ``group`` hold (NULL keys form a group): the ``latest``
+    value that is not NULL among earlier rows, the ``total`` of earlier rows, and the first value
+    that is not NULL among the ``following`` rows.
+
+    Rows are range-partitioned by (group, order), so a hot group is cut like any other.  A group
+    that spans partitions gets what the others hold from a table with at most two rows for each
+    partition.
+    """
+    latest, total, following = latest or {}, total or {}, following or {}
+    values = {f"_v_{name}": value for name, value in {**latest, **total, **following}.items()}
+    tagged = materialize(df.withColumns(values)
+                         .repartitionByRange(*[F.col(g).asc_nulls_first() for g in group], F.col(order))
+                         .withColumn("_part", F.spark_partition_id()), "ordered")
+    place = lambda v: F.when(F.col(v).isNotNull(), F.col(order))
+
+    alias = {g: f"_g{i}" for i, g in enumerate(group)}
+    parts = tagged.groupBy("_part", *group).agg(
+        *[F.max_by(f"_v_{n}", place(f"_v_{n}")).alias(f"_c_{n}") for n in latest],
+        *[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in total],
+        *[F.min_by(f"_v_{n}", place(f"_v_{n}")).alias(f"_c_{n}") for n in following])
+    by_part = Window.partitionBy(*group).orderBy("_part")
+    ahead, behind = by_part.rowsBetween(Window.unboundedPreceding, -1), by_part.rowsBetween(1, Window.unboundedFollowing)
+    other = parts.select(
+        F.col("_part").alias("_opart"), *[F.col(g).alias(a) for g, a in alias.items()],
+        F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_spans"),
+        *[F.last(f"_c_{n}", ignorenulls=True).over(ahead).alias(f"_o_{n}") for n in latest],
+        *[F.sum(f"_c_{n}").over(ahead).alias(f"_o_{n}") for n in total],
+        *[F.first(f"_c_{n}", ignorenulls=True).over(behind).alias(f"_o_{n}") for n in following])
+    # A partition shares no groups with others but its first and its last.
+    other = F.broadcast(other.filter("_spans > 1").drop("_spans"))
+    same = tagged["_part"] == other["_opart"]
+    for g, a in alias.items():
+        same = same & tagged[g].eqNullSafe(other[a])
+    inside = Window.partitionBy("_part", *group).orderBy(order)
+    ahead, behind = inside.rowsBetween(Window.unboundedPreceding, -1), inside.rowsBetween(1, Window.unboundedFollowing)
+    local = tagged.withColumns({
+        **{f"_l_{n}": F.last(f"_v_{n}", ignorenulls=True).over(ahead) for n in latest},
+        **{f"_l_{n}": F.sum(f"_v_{n}").over(ahead) for n in total},
+        **{f"_l_{n}": F.first(f"_v_{n}", ignorenulls=True).over(behind) for n in following}})
+    zero = F.lit(0)
+    return local.join(other, same, "left").select(
+        *df.columns, *[F.coalesce(f"_l_{n}", f"_o_{n}").alias(n) for n in [*latest, *following]],
+        *[(F.coalesce(f"_l_{n}", zero) + F.coalesce(f"_o_{n}", zero)).alias(n) for n in total])

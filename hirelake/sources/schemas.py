@@ -94,6 +94,10 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("kind", "string"), ("actor_id", "string"), ("target_id", "string"),
         ("gateway", "string"), ("body", "map<string,string>"),
     ],
+    "section_events": [
+        ("seq", "bigint"), ("received_at", "timestamp"), ("section", "string"), ("op", "string"),
+        ("actor_id", "string"), ("target_id", "string"), ("body", "map<string,string>"),
+    ],
     "job_categories": [
         ("id", "int"), ("name", "string"), ("description", "string"), ("display_order", "int"),
         ("is_active", "boolean"), ("created_at", "timestamp"),

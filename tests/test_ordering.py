@@ -65,3 +65,21 @@ def test_page_rows_and_group_pages(spark):
         vs = sorted(v for _, gg, v in rows if gg == g)
         want += [(g, p, v) for p, v in enumerate(vs, 1) if 21 <= p <= 30]
     assert got == sorted(want)
+
+
+def test_what_comes_before_and_after_each_row(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id string, g string, score int")
+    got = {r.id: (r.last, r.sum, r.next) for r in ordering.before_each(
+        df, ["g"], "id", latest={"last": F.col("score")}, total={"sum": F.col("score")},
+        following={"next": F.col("score")}).collect()}
+    seen, want = {}, {}
+    for key, group, score in sorted(rows):
+        last, total = seen.get(group, (None, 0))
+        want[key] = last, total
+        seen[group] = last if score is None else score, total + (score or 0)
+    coming = {}
+    for key, group, score in sorted(rows, reverse=True):
+        want[key] += (coming.get(group),)
+        coming[group] = coming.get(group) if score is None else score
+    assert got == want
