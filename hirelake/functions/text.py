@@ -51,3 +51,8 @@ def empty_to_null(col: Column) -> Column:
 def capitalize_first(col: Column) -> Column:
     """First character upper-cased, the rest unchanged."""
     return F.concat(F.upper(F.substring(col, 1, 1)), F.substring(col, 2, 1 << 30))
+
+
+def plain_text(col: Column) -> Column:
+    """Lower-cased text without outer white space, for comparing; NULL when blank."""
+    return F.nullif(F.lower(F.btrim(col, F.lit(" \t\n\r\x0b\f"))), F.lit(""))
