@@ -11,7 +11,7 @@ import inspect
 import sys
 
 from hirelake.operators import (accounts, backfill, billing, candidates, changes, companies,
-                                dashboards, insights, integrity, search, views)
+                                dashboards, insights, integrity, matching, search, sections, views)
 from hirelake.plans import intake, replay, settlement
 from hirelake.session import build_session
 from hirelake.sources import snapshots
@@ -21,7 +21,7 @@ from hirelake.streaming import job_views as stream_views
 from hirelake.streaming import settlement as stream_settle
 
 MODULES = [accounts, backfill, billing, candidates, changes, companies, dashboards, insights,
-           integrity, search, views, intake, replay, settlement, snapshots, stream_intake,
+           integrity, matching, search, sections, views, intake, replay, settlement, snapshots, stream_intake,
            stream_views, stream_settle]
 
 

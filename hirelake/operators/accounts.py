@@ -9,10 +9,10 @@ change that stack are replayed in Python, per key, with ``applyInPandas``.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.ordering import attach_group_values
+from hirelake.functions.ordering import attach_group_values, before_each
 from hirelake.functions.values import as_timestamp, body
 from hirelake.operators.changes import event_uuid
 from hirelake.plans.outputs import materialize, write_tables
@@ -187,8 +187,8 @@ def audit_codes(events: DataFrame) -> DataFrame:
     type): issues, and attempts whose code equals a code issued to it earlier
     (only those can consume one).  Those alone are replayed in order per key;
     every other attempt (a brute-force guess, say) cannot change the stack, so
-    its outcome comes from an as-of lookup of the replayed stack top in a JVM
-    window, and a key flooded with guesses never goes through Python.  The
+    its outcome comes from an as-of lookup of the replayed stack top, and a key
+    flooded with guesses neither goes through Python nor stays in one task.  The
     replay is defined inside this function so it ships to Python workers by
     value."""
 
@@ -255,11 +255,9 @@ def audit_codes(events: DataFrame) -> DataFrame:
         "seq", "email", "type", F.lit(None).cast("boolean").alias("has_code"),
         F.lit(None).cast("timestamp").alias("top_expires"), "received_at",
         F.lit(True).alias("_attempt"))
-    upto = Window.partitionBy("email", "type").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    top = F.last(F.when(~F.col("_attempt"), F.struct("has_code", "top_expires")),
-                 ignorenulls=True).over(upto)
-    looked = timeline.unionByName(guesses).withColumn("_top", top).filter("_attempt")
+    # An address flooded with guesses is cut over many tasks.
+    top = F.when(~F.col("_attempt"), F.struct("has_code", "top_expires"))
+    looked = before_each(timeline.unionByName(guesses), ["email", "type"], "seq", latest={"_top": top}).filter("_attempt")
     outcome = (F.when(~F.coalesce(F.col("_top.has_code"), F.lit(False)), "not_found")
                .when(F.col("_top.top_expires").isNull()
                      | (F.col("received_at") > F.col("_top.top_expires")), "expired")
@@ -275,7 +273,7 @@ def audit_otp_attempts(spark: SparkSession, source, out: str | None = None) -> D
     audited = materialize(audit_codes(feed(t, "otp_issued", "otp_attempt")), "code_attempts")
     users = t.table("users")
     verified = audited.filter((F.col("outcome") == "ok") & (F.col("type") == "email_verification"))
-    newly_verified = users.join(verified.select(F.col("email").alias("_e")).distinct(),
+    newly_verified = users.filter(~F.coalesce("email_verified", F.lit(False))).join(verified.select(F.col("email").alias("_e")).distinct(),
                                 users["email"] == F.col("_e"), "left_semi")
     written = write_tables(spark, new_output_dir(spark, "codes", out), {
         "attempts": audited,

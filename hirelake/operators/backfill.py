@@ -89,40 +89,51 @@ def import_legacy(profiles: DataFrame, legacy: DataFrame, order_column: str | No
     return profiles.unionByName(new)
 
 
-# Foreign keys along which a company delete cascades: (child, child column, parent, parent key).
+# Rows that go with the row they refer to: (child, its columns, parent).  Of several columns the
+# first that is not NULL counts, as older rows name their owner elsewhere.
 CASCADE_EDGES = [
-    ("jobs", "company_id", "companies", "id"),
-    ("company_reviews", "company_id", "companies", "id"),
-    ("job_applications", "job_id", "jobs", "id"),
+    ("jobs", ["company_id"], "companies"),
+    ("company_reviews", ["company_id"], "companies"),
+    ("job_applications", ["job_id"], "jobs"),
+    ("user_profiles", ["user_id"], "users"),
+    ("company_reviews", ["user_id"], "users"),
+    ("candidate_skills", ["user_id"], "users"),
+    ("job_applications", ["candidate_id"], "users"),
+    ("candidate_experience", ["user_id", "candidate_id"], "users"),
+    ("candidate_education", ["user_id", "candidate_id"], "users"),
+    ("resume_entries", ["user_id", "candidate_id"], "users"),
 ]
-# Foreign keys that block deleting the parent: none point at companies or jobs.
-BLOCKING_EDGES: list[tuple[str, str, str, str]] = []
+# References that keep the row they name from being deleted.
+BLOCKING_EDGES = [("companies", ["owner_id"], "users"), ("payment_orders", ["user_id"], "users")]
 
 
 def cascade(t, table: str, keys: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete ``keys`` (a one-column frame of ids) from ``table`` and, along the
-    cascade edges, every dependant row.  Keys protected by a blocking edge are
-    refused and returned."""
+    """Delete ``keys`` (a one-column frame of ids) from ``table`` and, along the cascade edges,
+    every dependant row.
+
+    Returns the remaining rows of every table concerned, and the refused keys: (id, table),
+    one row for each table whose reference blocks a key."""
     keys = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
-    refused = keys.limit(0)
-    for child, column, parent, key in BLOCKING_EDGES:
+    refused = keys.limit(0).select(F.col("_k").alias("id"), F.lit("").alias("table"))
+    for child, columns, parent in BLOCKING_EDGES:
         if parent == table:
-            refs = t.table(child).select(F.col(column).alias("_k"))
-            refused = refused.unionByName(keys.join(refs, "_k", "left_semi"))
-    keys = keys.join(refused, "_k", "left_anti")
+            named = t.table(child).select(F.coalesce(*columns).alias("_k"))
+            refused = refused.unionByName(keys.join(named, "_k", "left_semi").select(
+                F.col("_k").alias("id"), F.lit(child).alias("table")))
+    keys = keys.join(refused, F.col("_k") == F.col("id"), "left_anti")
     deleted = {table: keys}
     remaining = {table: t.table(table).join(keys, F.col(key_of(table)) == F.col("_k"),
                                            "left_anti")}
     changed = True
     while changed:
         changed = False
-        for child, column, parent, key in CASCADE_EDGES:
+        for child, columns, parent in CASCADE_EDGES:
             if parent in deleted and child not in deleted:
                 rows = t.table(child)
-                gone = rows.join(deleted[parent], rows[column] == F.col("_k"), "left_semi")
-                deleted[child] = gone.select(F.col(key_of(child)).alias("_k"))
-                remaining[child] = rows.join(deleted[parent], rows[column] == F.col("_k"),
-                                             "left_anti")
+                named = F.coalesce(*columns) == F.col("_k")
+                deleted[child] = rows.join(deleted[parent], named, "left_semi").select(
+                    F.col(key_of(child)).alias("_k"))
+                remaining[child] = rows.join(deleted[parent], named, "left_anti")
                 changed = True
     return remaining, refused
 
@@ -148,6 +159,21 @@ def cascade_delete_companies(spark: SparkSession, source, company_ids: DataFrame
     return counts
 
 
+def erase_accounts(spark: SparkSession, source, status: str = "inactive", out: str | None = None) -> DataFrame:
+    """Erase all users of one status with their personal rows, but for those who own a company or
+    have a payment order; write new snapshots and the refused accounts, and count what went."""
+    t = catalog(spark, source)
+    chosen = t.table("users").filter(F.col("status") == status).select("id")
+    remaining, refused = cascade(t, "users", chosen)
+    written = write_tables(spark, new_output_dir(spark, "erased_accounts", out), {**remaining, "refused": refused})
+    counts = []
+    for name in remaining:
+        before, after = [df.agg(F.count(F.lit(1))).first()[0] for df in (t.table(name), written[name])]
+        counts.append((name, before - after, after))
+    # One row for each table.
+    return spark.createDataFrame(counts, "table string, removed bigint, remaining bigint")
+
+
 def _col_or_null(df: DataFrame, name: str, kind: str = "string"):
     """A legacy column when the frame has it, else NULL (absent legacy columns)."""
     return F.col(name) if name in df.columns else F.lit(None).cast(kind)
@@ -200,3 +226,43 @@ def backfill_skills_and_certifications(df: DataFrame, kind: str, as_of) -> DataF
     else:
         raise ValueError(f"unknown kind {kind!r}: skills or certifications")
     return df.withColumns({c: F.when(guard, v).otherwise(F.col(c)) for c, v in filled.items()})
+
+
+def write_education_backfill(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+    """Fill legacy education rows and write the next education table."""
+    filled = backfill_education(catalog(spark, source).table("candidate_education"))
+    written = write_tables(spark, new_output_dir(spark, "education", out), {"candidate_education": filled})
+    return written["candidate_education"].select(
+        "id", "user_id", "institution", "university_college", "highest_qualification", "start_year", "end_year",
+        "passing_year", "is_current", "grade", "percentage_cgpa")
+
+
+BACKFILL_EDUCATION_SQL = """
+SELECT id, CASE WHEN g THEN COALESCE(user_id, candidate_id) ELSE user_id END AS user_id,
+  CASE WHEN g THEN COALESCE(institution, institution_name) ELSE institution END AS institution,
+  CASE WHEN g THEN COALESCE(university_college, institution_name) ELSE university_college END AS university_college,
+  CASE WHEN g THEN COALESCE(highest_qualification, degree) ELSE highest_qualification END AS highest_qualification,
+  CASE WHEN g THEN COALESCE(start_year, year(start_date)) ELSE start_year END::INTEGER AS start_year,
+  CASE WHEN g THEN COALESCE(end_year, year(end_date)) ELSE end_year END::INTEGER AS end_year,
+  CASE WHEN g THEN COALESCE(passing_year, year(end_date)) ELSE passing_year END::INTEGER AS passing_year,
+  CASE WHEN g THEN COALESCE(is_current, is_currently_studying) ELSE is_current END AS is_current,
+  CASE WHEN g THEN COALESCE(grade, grade_percentage::VARCHAR) ELSE grade END AS grade,
+  CASE WHEN g THEN COALESCE(percentage_cgpa, grade_percentage::VARCHAR) ELSE percentage_cgpa END AS percentage_cgpa
+FROM (SELECT *, user_id IS NULL OR institution IS NULL OR university_college IS NULL AS g FROM candidate_education)
+"""
+
+
+def write_skill_and_certification_backfill(spark: SparkSession, skills: DataFrame, entries: DataFrame,
+                                           out: str | None = None) -> DataFrame:
+    """Fill legacy skill rows and certification entries, write the next tables of both, and list
+    the rows.  Entries of other sections stay as they are."""
+    certificates = backfill_skills_and_certifications(
+        entries.filter("section = 'certifications'"), "certifications", None)
+    written = write_tables(spark, new_output_dir(spark, "skills_and_certifications", out), {
+        "candidate_skills": backfill_skills_and_certifications(skills, "skills", None),
+        "resume_entries": certificates.unionByName(entries.filter("section != 'certifications'"))})
+    return written["candidate_skills"].select(
+        F.lit("skill").alias("kind"), "id", "user_id", F.lit(None).cast("string").alias("name"),
+        F.col("created_at").alias("stamp")).unionByName(
+        written["resume_entries"].filter("section = 'certifications'").select(
+            F.lit("certification").alias("kind"), "id", "user_id", "name", F.col("updated_at").alias("stamp")))

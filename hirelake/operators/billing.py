@@ -19,7 +19,7 @@ from hirelake.functions import ordering
 from hirelake.functions.ordering import attach_group_values
 from hirelake.functions.crypto import aes128_cbc_zero_iv_decrypt, hmac_sha256_hex
 from hirelake.functions.text import capitalize_first
-from hirelake.functions.values import DIGITS_TEXT, body, utc_date
+from hirelake.functions.values import DIGITS_TEXT, as_decimal, body, utc_date
 from hirelake.plans.outputs import write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
@@ -478,3 +478,38 @@ def gateway_health(spark: SparkSession, source,
         F.count_if(~F.col("signature_valid")).alias("bad_signature"),
         F.count_if(F.col("outcome") == "unknown_order").alias("unknown_order"),
         F.count_if(F.col("outcome") == "duplicate").alias("duplicates"))
+
+
+# --- reconciliation -----------------------------------------------------------------------
+
+def find_payment_issues(verified: DataFrame, callbacks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every successful callback with what is wrong about it, held against its order: settlement
+    compares neither the amount nor the gateway.  Of orders that share an order_id the one with the
+    smallest id counts."""
+    paid = F.when(F.col("gateway") == "paytm", body("TXNAMOUNT")).when(
+        F.col("gateway").isin("freecash", "payu"), body("amount"))
+    bodies = callbacks.select(F.col("seq").alias("_seq"), "body")
+    good = verified.filter("is_success").join(bodies, F.col("seq") == F.col("_seq")).select(
+        "seq", "gateway", "order_id", as_decimal(paid, "decimal(12,2)").alias("paid_amount"))
+    good = attach_group_values(good, ["order_id"], {"_first": F.min("seq")})
+    order = orders.groupBy(F.col("order_id").alias("_order")).agg(
+        F.min_by(F.struct("gateway", "amount", "status"), "id").alias("_o"))
+    known = F.col("_order").isNotNull()
+    issues = {
+        "amount": known & (F.col("paid_amount") != F.col("_o.amount")),
+        "gateway": known & (F.col("gateway") != F.col("_o.gateway")),
+        "refunded": known & (F.col("_o.status") == "refunded"),
+        "repeat": known & (F.col("seq") > F.col("_first")),
+        "unknown_order": ~known,
+    }
+    return good.join(order, F.col("order_id") == F.col("_order"), "left").select(
+        "seq", "gateway", "order_id", "paid_amount",
+        F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in issues.items()])).alias("issues"))
+
+
+def reconcile_payments(spark: SparkSession, source, secrets: GatewaySecrets = SANDBOX_SECRETS) -> DataFrame:
+    """Every successful gateway payment with what finance must look into."""
+    t = catalog(spark, source)
+    callbacks, orders = feed(t, "payment_callback"), t.table("payment_orders")
+    verified, _ = verify_rows(callbacks, orders, secrets)
+    return find_payment_issues(verified, callbacks, orders)

@@ -8,6 +8,7 @@
 * ``data_quality_report``: counts of soft anomalies the declared rules do not
   catch (inverted ranges, zero openings, missing flags, padded text,
   non-canonical values, case-variant duplicates).
+* ``signup_retention``: how many users of each signup month are active later.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.values import utc_date
 from hirelake.operators.changes import replay_job_posts
 from hirelake.sources.catalog import catalog
 from hirelake.sources.events import feed
@@ -139,3 +141,29 @@ def _quality_sql() -> str:
 
 
 DATA_QUALITY_REPORT_SQL = _quality_sql()
+
+
+def signup_retention(spark: SparkSession, source) -> DataFrame:
+    """Per signup month, how many of its users made a request in each later month."""
+    t = catalog(spark, source)
+    month = lambda stamp: 12 * F.year(utc_date(F.col(stamp))) + F.month(utc_date(F.col(stamp))) - 1
+    # Each user's months are brought together before the log is shuffled.
+    active = t.table("api_events").filter("actor_id is not null").select(
+        "actor_id", month("received_at").alias("active_month")).distinct()
+    joined = t.table("users").groupBy("id").agg(F.min("created_at").alias("created_at")).select(
+        "id", month("created_at").alias("joined"))
+    sizes = joined.groupBy(F.col("joined").alias("_joined")).agg(F.count(F.lit(1)).alias("users"))
+    later = (active.join(joined, F.col("actor_id") == F.col("id")).filter("active_month >= joined")
+             .groupBy("joined", (F.col("active_month") - F.col("joined")).alias("month")).agg(F.count(F.lit(1)).alias("active")))
+    cohort = F.make_date(F.floor(F.col("joined") / 12).cast("int"), F.col("joined") % 12 + 1, F.lit(1))
+    return later.join(sizes, F.col("joined") == F.col("_joined")).select(
+        cohort.alias("cohort"), F.col("month").cast("int").alias("month"), "users", "active")
+
+
+SIGNUP_RETENTION_SQL = """
+WITH u AS (SELECT id, date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE c FROM users),
+a AS (SELECT DISTINCT actor_id, date_trunc('month', received_at AT TIME ZONE 'UTC')::DATE m FROM api_events)
+SELECT c AS cohort, date_diff('month', c, m)::INTEGER AS month, (SELECT COUNT(*) FROM u x WHERE x.c = u.c) AS users,
+       COUNT(*) AS active
+FROM u JOIN a ON actor_id = id AND m >= c GROUP BY c, m
+"""

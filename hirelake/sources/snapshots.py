@@ -84,10 +84,12 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         for name, kind in schemas.TABLES[table]])
 
 
-def conform_schema(spark: SparkSession, jobs: DataFrame, companies: DataFrame
-                   ) -> tuple[DataFrame, DataFrame]:
-    """Conformed (jobs, companies) from frames in either spelling."""
-    return conform(jobs, "jobs"), conform(companies, "companies")
+def conform_schema(spark: SparkSession, jobs: DataFrame, companies: DataFrame,
+                   out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write and return conformed (jobs, companies) from frames in either spelling."""
+    written = write_tables(spark, new_output_dir(spark, "conformed", out), {
+        "jobs": conform(jobs, "jobs"), "companies": conform(companies, "companies")})
+    return written["jobs"], written["companies"]
 
 
 def export_results(df: DataFrame, path: str, fmt: str = "json") -> None:

@@ -215,3 +215,18 @@ def test_view_counts_pass_the_int_limit(spark):
                                   "views": 2**31 - 1, "created_at": at(0), "updated_at": at(0)}])
     views = events_df(spark, [event(1, "job_view", target="j1")])
     assert add_logged_views(jobs, views).first()["views"] == 2**31
+
+
+def test_payments_are_held_against_their_orders(spark):
+    orders = table(spark, "payment_orders", [
+        {"id": "2", "order_id": "A", "gateway": "paytm", "amount": Decimal("10.00"), "status": "pending"},
+        {"id": "1", "order_id": "A", "gateway": "payu", "amount": Decimal("99.50"), "status": "refunded"},
+        {"id": "3", "order_id": "B", "gateway": "razorpay", "amount": Decimal("5.00"), "status": "success"}])
+    rows = [(1, "payu", "A", True, {"amount": "99.5"}), (2, "paytm", "A", True, {"TXNAMOUNT": "99.49", "amount": "99.5"}),
+            (3, "razorpay", "B", True, {"amount": "1"}), (4, "freecash", "C", True, {"amount": "x"}),
+            (5, "freecash", None, True, {}), (6, "payu", "B", False, {"amount": "1"}), (7, "payu", "B", True, {"amount": ""})]
+    callbacks = events_df(spark, [event(seq, "payment_callback", body=body) for seq, *_, body in rows])
+    verified = spark.createDataFrame([row[:4] for row in rows], "seq long, gateway string, order_id string, is_success boolean")
+    got = {r.seq: (r.paid_amount, r.issues) for r in billing.find_payment_issues(verified, callbacks, orders).collect()}
+    assert got == {1: (Decimal("99.50"), ["refunded"]), 2: (Decimal("99.49"), ["amount", "gateway", "refunded", "repeat"]),
+                   3: (None, []), 4: (None, ["unknown_order"]), 5: (None, ["unknown_order"]), 7: (None, ["gateway", "repeat"])}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hirelake.operators import (accounts, backfill, billing, candidates, changes, companies,
-                                dashboards, integrity, search, views)
+                                dashboards, insights, integrity, search, views)
 from hirelake.plans import intake
 from hirelake.streaming import intake as stream_intake
 from hirelake.streaming import job_views as stream_views
@@ -51,6 +51,8 @@ CASES = {
     "screen_signups": (accounts.screen_signups, accounts.SCREEN_SIGNUPS_SQL),
     "backfill_company_city": (backfill.backfill_company_city, backfill.BACKFILL_COMPANY_CITY_SQL),
     "backfill_experience": (backfill.backfill_experience, backfill.BACKFILL_EXPERIENCE_SQL),
+    "backfill_education": (backfill.write_education_backfill, backfill.BACKFILL_EDUCATION_SQL),
+    "signup_retention": (insights.signup_retention, insights.SIGNUP_RETENTION_SQL),
     "integrity_report": (integrity.integrity_report, integrity.INTEGRITY_REPORT_SQL),
     "event_log_intake": (intake.event_log_intake, intake.EVENT_LOG_INTAKE_SQL),
     "stream_event_intake": (stream_intake.stream_event_intake, intake.EVENT_LOG_INTAKE_SQL),

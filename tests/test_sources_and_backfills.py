@@ -131,6 +131,37 @@ def test_cascade_delete_law(spark, sf001):
     assert remaining["companies"].count() == before - 5
 
 
+def test_erasing_accounts(spark):
+    users = [{"id": key, "status": "active" if key == "stays" else "inactive"}
+             for key in ("stays", "goes", "owner", "buyer", "both")]
+    person = [{"id": f"r-{u['id']}", "user_id": u["id"]} for u in users]
+    # Older rows name their owner as candidate only; a row of nobody stays.
+    section = person + [{"id": "old", "candidate_id": "goes"}, {"id": "mixed", "user_id": "stays", "candidate_id": "goes"},
+                        {"id": "nobody"}]
+    rows = {"users": users, "user_profiles": person, "company_reviews": person, "candidate_skills": person + person[:1],
+            "job_applications": [{"id": "a1", "candidate_id": "goes"}, {"id": "a2", "candidate_id": "buyer"}],
+            "candidate_experience": section, "candidate_education": section, "resume_entries": section,
+            "companies": [{"id": "c1", "owner_id": "owner"}, {"id": "c2", "owner_id": "both"}],
+            "payment_orders": [{"id": "o1", "user_id": "buyer"}, {"id": "o2", "user_id": "both"}]}
+    source = {name: table(spark, name, made) for name, made in rows.items()}
+    out = _scratch() + "/1"
+    counts = {r.table: (r.removed, r.remaining) for r in backfill.erase_accounts(spark, source, out=out).collect()}
+    assert counts == {"users": (1, 4), "user_profiles": (1, 4), "company_reviews": (1, 4), "candidate_skills": (1, 5),
+                      "job_applications": (1, 1), "candidate_experience": (2, 6), "candidate_education": (2, 6),
+                      "resume_entries": (2, 6)}
+    assert sorted(map(tuple, spark.read.parquet(out + "/refused").collect())) == [
+        ("both", "companies"), ("both", "payment_orders"), ("buyer", "payment_orders"), ("owner", "companies")]
+    after = {**source, **{name: spark.read.parquet(f"{out}/{name}") for name in counts}}
+    assert {r.removed for r in backfill.erase_accounts(spark, after).collect()} == {0}
+
+
+def test_conformed_tables_keep_their_values(spark, sf001):
+    t = Catalog(spark, sf001)
+    written = snapshots.conform_schema(spark, t.table("jobs"), t.table("companies").withColumnRenamed("name", "company_name"))
+    for name, df in zip(("jobs", "companies"), written):
+        assert df.columns == schemas.columns(name) and df.exceptAll(t.table(name)).count() == 0
+
+
 def test_command_line_runs_a_job(spark, sf001, capsys):
     from hirelake.__main__ import jobs, main
     assert {"top_rated_companies", "settle_payments", "stream_job_views"} <= set(jobs())
