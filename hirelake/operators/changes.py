@@ -372,8 +372,8 @@ def replay_review_submits(reviews: DataFrame, companies: DataFrame, events: Data
     ratings = [as_int(body(k)).alias(k) for k in ["overall_rating", *REVIEW_SUB_RATINGS]]
     last = good.groupBy(F.col("target_id").alias("_c"), F.col("actor_id").alias("_u")).agg(
         F.max_by(F.struct(*ratings, body("review_text").alias("review_text"),
-                          F.col("received_at").alias("at"), F.col("seq").alias("seq")),
-                 "seq").alias("_w"))
+                          F.col("received_at").alias("at")), "seq").alias("_w"),
+        F.min_by(F.struct("seq", F.col("received_at").alias("at")), "seq").alias("_f"))
     merged = reviews.join(last, (reviews["company_id"] == last["_c"])
                           & (reviews["user_id"] == last["_u"]), "full_outer")
     hit = F.col("_c").isNotNull()
@@ -387,13 +387,13 @@ def replay_review_submits(reviews: DataFrame, companies: DataFrame, events: Data
         elif c == "updated_at":
             cols.append(F.when(hit, F.col("_w.at")).otherwise(F.col(c)).alias(c))
         elif c == "id":
-            cols.append(F.coalesce(F.col(c), event_uuid("review", F.col("_w.seq"))).alias(c))
+            cols.append(F.coalesce(F.col(c), event_uuid("review", F.col("_f.seq"))).alias(c))
         elif c == "company_id":
             cols.append(F.coalesce(F.col(c), F.col("_c")).alias(c))
         elif c == "user_id":
             cols.append(F.coalesce(F.col(c), F.col("_u")).alias(c))
         elif c == "created_at":
-            cols.append(F.coalesce(F.col(c), F.col("_w.at")).alias(c))
+            cols.append(F.coalesce(F.col(c), F.col("_f.at")).alias(c))
         else:
             cols.append(F.col(c))
     return merged.select(*cols), rejects.drop("_cid")
