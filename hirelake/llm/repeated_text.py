@@ -27,7 +27,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from hirelake.llm.common import written
 
@@ -35,6 +34,8 @@ from hirelake.llm.common import written
 LENGTH = 400
 #: Strings looked at together; longer texts are taken in steps.
 STEP = 1 << 20
+#: Rows held back before they are passed on.
+ROWS = 100_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
@@ -108,35 +109,42 @@ def _blocks(text: str | None, length: int) -> Iterator[tuple[int, Block]]:
 
 
 def _find_runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    def frame(found: list) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("key", "first", "last", "around", "whole"), map(np.concatenate, zip(*found)))))
+
     for batch in batches:
-        found = []
+        found, held = [], 0
         for key, text in zip(batch["key"].tolist(), batch["text"]):
             for start, block in _blocks(text, length):
                 first, last, around, whole = block.runs()
                 found.append((np.full(len(first), key), first + start, last + start, around.view(np.int64),
                               whole.view(np.int64)))
+                held += len(first)
+                if held > ROWS:
+                    yield frame(found)
+                    found, held = [], 0
         if found:
-            yield pd.DataFrame(dict(zip(("key", "first", "last", "around", "whole"),
-                                        map(np.concatenate, zip(*found)))))
+            yield frame(found)
 
 
-def _list_suffixes(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Leading bytes and hash of every string in the given runs of a text."""
+def _list_suffixes(batches: Iterator[pd.DataFrame], length: int, splitters: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Leading bytes, hash and range of every string in the given runs of a text.  ``place`` is
+    twice its first byte, plus 1 if it is asked for."""
     for batch in batches:
         for key, text, runs in zip(batch["key"].tolist(), batch["text"], batch["runs"]):
-            found, spans = [], [(r["first"], r["last"], r["asked"]) for r in runs]
+            spans = [(r["first"], r["last"], r["asked"]) for r in runs]
             for start, block in _blocks(text, length):
-                leading = None
-                for first, last, asked in spans:
-                    if not start <= first < start + STEP:
-                        continue
-                    leading = block.leading() if leading is None else leading
-                    at = np.arange(first - start, last - start + 1)
-                    found.append((leading[at].astype(np.uint64).view(np.int64),
-                                  block.hashes(at, at + length).view(np.int64), at + start, np.full(len(at), asked)))
-            if found:
-                lead, digest, at, asked = map(np.concatenate, zip(*found))
-                yield pd.DataFrame({"lead": lead, "digest": digest, "key": key, "at": at, "asked": asked})
+                here = [span for span in spans if start <= span[0] < start + STEP]
+                if not here:
+                    continue
+                at = np.concatenate([np.arange(first - start, last - start + 1) for first, last, _ in here])
+                asked = np.repeat([asked for *_, asked in here], [last - first + 1 for first, last, _ in here])
+                lead, digest = block.leading()[at].astype(np.uint64).view(np.int64), block.hashes(at, at + length).view(np.int64)
+                # Leading bytes so common that they fill several ranges are dealt over them by the
+                # hash of the whole string, so equal strings always meet.
+                low, high = np.searchsorted(splitters, lead, side="left"), np.searchsorted(splitters, lead, side="right")
+                yield pd.DataFrame({"lead": lead, "digest": digest, "key": key, "place": 2 * (at + start) + asked,
+                                    "range": (low + digest % (high - low + 1)).astype(np.int32)})
 
 
 def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,12 +161,17 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         rows = rows.assign(equal=equal)
         # The last one may equal the first of the next batch.
         held, done = rows.iloc[-1:], rows.iloc[:-1]
-        yield done.loc[done["equal"] & done["asked"], ["key", "at"]]
+        yield _asked(done)
     if held is not None:
-        yield held.loc[held["equal"] & held["asked"], ["key", "at"]]
+        yield _asked(held)
+
+
+def _asked(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows[rows["equal"] & (rows["place"] % 2 == 1)]
+    return pd.DataFrame({"key": rows["key"], "at": rows["place"] // 2})
 
 
-SUFFIX = "lead long, digest long, key long, at long, asked boolean"
+SUFFIX = "lead long, digest long, key long, place long, range int"
 
 
 def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, length: int,
@@ -170,27 +183,18 @@ def _repeated_suffixes(docs: DataFrame, runs: DataFrame, total: int, length: int
     Further columns of ``docs`` go along unused: a caller that joins the same columns by key
     then shares this shuffle of the texts.
     """
-    def suffixes(docs: DataFrame, runs: DataFrame) -> DataFrame:
-        return (docs.join(runs, F.col("key") == F.col("k")).dropDuplicates(["key"])
-                .select(*docs.columns, "runs").mapInPandas(partial(_list_suffixes, length=length), SUFFIX))
+    def suffixes(docs: DataFrame, runs: DataFrame, splitters: np.ndarray) -> DataFrame:
+        return (docs.join(runs, F.col("key") == F.col("k")).dropDuplicates(["key"]).select(*docs.columns, "runs")
+                .mapInPandas(partial(_list_suffixes, length=length, splitters=splitters), SUFFIX))
 
     share = F.lit(max(1, total // sample))
-    drawn = suffixes(docs.where(F.pmod("key", share) == 0), runs.where(F.pmod("k", share) == 0))
+    drawn = suffixes(docs.where(F.pmod("key", share) == 0), runs.where(F.pmod("k", share) == 0), np.zeros(0, dtype=np.int64))
     leads = np.sort(drawn.select("lead").toPandas()["lead"].to_numpy(dtype=np.int64))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = 8 * parts
     splitters = leads[np.arange(1, ranges) * len(leads) // ranges] if len(leads) else leads
-
-    @F.pandas_udf(IntegerType())
-    def range_of(lead: pd.Series, digest: pd.Series) -> pd.Series:
-        # Leading bytes so common that they fill several ranges are dealt over them by the
-        # hash of the whole string, so equal strings always meet.
-        low = np.searchsorted(splitters, lead.to_numpy(), side="left")
-        high = np.searchsorted(splitters, lead.to_numpy(), side="right")
-        return pd.Series((low + digest.to_numpy() % (high - low + 1)).astype("int32"))
-
-    return (suffixes(docs, runs).withColumn("range", range_of("lead", "digest")).repartition(parts, "range")
-            .drop("range").sortWithinPartitions("lead", "digest").mapInPandas(_compare_neighbours, "key long, at long"))
+    return (suffixes(docs, runs, splitters).repartition(parts, "range").drop("range")
+            .sortWithinPartitions("lead", "digest").mapInPandas(_compare_neighbours, "key long, at long"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -242,21 +246,21 @@ def _with_spans(rows: DataFrame, key: Column, length: int) -> DataFrame:
 
 
 def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the bytes left of every row.
-    Null texts count as empty; texts under ``length`` bytes lose nothing."""
+    """doc_id, n_bytes, n_removed, n_spans, the SHA-256 of the bytes left and those bytes
+    (``kept``) of every row.  Null texts count as empty; texts under ``length`` bytes lose nothing."""
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text, spans in zip(batch["text"], batch["spans"]):
                 raw, cuts = (text or "").encode(), merged(spans)
-                out.append((len(raw), sum(b - a for a, b in cuts), len(cuts),
-                            hashlib.sha256(_kept(raw, cuts)).hexdigest()))
-            yield pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"]).assign(
+                kept = _kept(raw, cuts)
+                out.append((len(raw), len(raw) - len(kept), len(cuts), hashlib.sha256(kept).hexdigest(), kept))
+            yield pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).assign(
                 doc_id=batch["doc_id"].astype("Int64"))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return _with_spans(rows, F.xxhash64("doc_id", "text"), length).select("doc_id", "text", "spans").mapInPandas(
-        report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

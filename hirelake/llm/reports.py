@@ -93,7 +93,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
-    return repeated.removal_report(_table(spark, folder, "documents"))
+    found = repeated.removal_report(_table(spark, folder, "documents"))
+    # A cut may fall inside a character, which then reads as a replacement mark.
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256",
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
 
 
 def run_report(docs: DataFrame) -> DataFrame:
