@@ -239,10 +239,10 @@ def _kept(raw: bytes, cuts: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(rows: DataFrame, key: Column, length: int) -> DataFrame:
-    """``rows`` (doc_id, text, ...) with the repeated ``spans`` of their texts.  Rows equal in
+    """``rows`` (text, ...) with the repeated ``spans`` of their texts.  Rows equal in
     id and text share a key: each of them is found repeated in the other."""
     keyed = rows.withColumn("key", key)
-    return keyed.join(repeated_spans(keyed.drop("row"), length), F.col("key") == F.col("k"), "left")
+    return keyed.join(repeated_spans(keyed, length), F.col("key") == F.col("k"), "left")
 
 
 def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -282,9 +282,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def left(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut(t, s) for t, s in zip(text, spans)], dtype=object)
 
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
-    done = _with_spans(rows, F.xxhash64("doc_id", "text"), length).withColumn(
+    # Every column that goes in is used at the end, so that both joins share one shuffle of the texts.
+    own = {c: f"_own{i}" for i, c in enumerate(docs.columns) if c not in ("text", "n_chars")}
+    rows = docs.select(*[F.col(c).alias(k) for c, k in own.items()], "text")
+    done = _with_spans(rows, F.xxhash64(own["doc_id"], "text"), length).withColumn(
         "left", F.when(F.col("spans").isNull(), F.col("text")).otherwise(left("text", "spans")))
     new = {"text": F.col("left"), "n_chars": F.length("left").cast(docs.schema["n_chars"].dataType)
            if "n_chars" in docs.columns else None}
-    return done.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
+    return done.select(*[new[c].alias(c) if c in new else F.col(own[c]).alias(c) for c in docs.columns])
