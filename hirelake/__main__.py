@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from hirelake.operators import (accounts, backfill, billing, candidates, changes, companies,
-                                dashboards, insights, integrity, matching, search, sections, views)
-from hirelake.plans import intake, replay, settlement
+from hirelake.operators import (account_data, accounts, backfill, billing, candidates, changes, companies,
+                                dashboards, insights, integrity, matching, salaries, search, sections, views)
+from hirelake.plans import account_changes, intake, replay, settlement
 from hirelake.session import build_session
 from hirelake.sources import snapshots
 from hirelake.sources.snapshots import export_results
@@ -20,8 +20,8 @@ from hirelake.streaming import intake as stream_intake
 from hirelake.streaming import job_views as stream_views
 from hirelake.streaming import settlement as stream_settle
 
-MODULES = [accounts, backfill, billing, candidates, changes, companies, dashboards, insights,
-           integrity, matching, search, sections, views, intake, replay, settlement, snapshots, stream_intake,
+MODULES = [account_data, account_changes, accounts, backfill, billing, candidates, changes, companies, dashboards, insights,
+           integrity, matching, salaries, search, sections, views, intake, replay, settlement, snapshots, stream_intake,
            stream_views, stream_settle]
 
 

@@ -9,6 +9,7 @@
   catch (inverted ranges, zero openings, missing flags, padded text,
   non-canonical values, case-variant duplicates).
 * ``signup_retention``: how many users of each signup month are active later.
+* ``revenue_report``: orders, buyers and revenue by month, gateway and product.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.values import utc_date
+from hirelake.operators import billing
 from hirelake.operators.changes import replay_job_posts
 from hirelake.sources.catalog import catalog
 from hirelake.sources.events import feed
@@ -167,3 +169,41 @@ SELECT c AS cohort, date_diff('month', c, m)::INTEGER AS month, (SELECT COUNT(*)
        COUNT(*) AS active
 FROM u JOIN a ON actor_id = id AND m >= c GROUP BY c, m
 """
+
+
+def revenue_report(spark: SparkSession, source, secrets: billing.GatewaySecrets = billing.SANDBOX_SECRETS) -> DataFrame:
+    """Orders placed and paid, buyers and revenue per month, currency, gateway and product, with a
+    subtotal for each gateway and for each currency (where product, then gateway too, is 'all').
+
+    An order also counts as paid if any verified callback says so, whatever its stored status."""
+    t = catalog(spark, source)
+    orders = t.table("payment_orders")
+    verified, _ = billing.verify_rows(feed(t, "payment_callback"), orders, secrets)
+    confirmed = verified.filter("is_success").select(F.col("order_id").alias("_confirmed")).distinct()
+    month = F.trunc(utc_date(F.col("created_at")), "month")
+    paid = F.coalesce(F.col("status") == "success", F.lit(False)) | F.col("_confirmed").isNotNull()
+    # One row a buyer and product first, so that counting distinct buyers starts from few rows.
+    bought = (orders.join(confirmed, F.col("order_id") == F.col("_confirmed"), "left")
+              .select(month.alias("month"), "currency", "gateway", F.coalesce("plan_id", F.lit("credits")).alias("product"),
+                      "user_id", "amount", paid.alias("paid"))
+              .groupBy("month", "currency", "gateway", "product", "user_id")
+              .agg(F.count(F.lit(1)).alias("orders"), F.count_if("paid").alias("paid"), F.sum(F.when(F.col("paid"), F.col("amount"))).alias("revenue")))
+    keys = [F.col(c) for c in ("month", "currency", "gateway", "product")]
+    totals = bought.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
+        F.sum("orders").alias("orders"), F.sum("paid").alias("paid"),
+        F.count_distinct(F.when(F.col("paid") > 0, F.col("user_id"))).alias("buyers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    return totals.select("month", "currency", *[F.coalesce(c, F.lit("all")).alias(c) for c in ("gateway", "product")],
+                         "orders", "paid", "buyers", "revenue")
+
+
+# Reads the callbacks' verdicts from a view named verify_callbacks.
+REVENUE_REPORT_SQL = """
+WITH o AS (SELECT date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE AS month, currency, gateway,
+                  COALESCE(plan_id, 'credits') AS product, user_id, amount,
+                  status = 'success' OR COALESCE(order_id IN (SELECT order_id FROM verify_callbacks WHERE is_success AND order_id IS NOT NULL), false) AS ok
+           FROM payment_orders)
+SELECT month, currency, COALESCE(gateway, 'all') AS gateway, COALESCE(product, 'all') AS product, COUNT(*) AS orders,
+       COUNT(*) FILTER (ok) AS paid, COUNT(DISTINCT user_id) FILTER (ok) AS buyers, COALESCE(SUM(amount) FILTER (ok), 0)::DECIMAL(22, 2) AS revenue
+FROM o GROUP BY GROUPING SETS ((month, currency, gateway, product), (month, currency, gateway), (month, currency))
+"""

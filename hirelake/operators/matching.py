@@ -1,8 +1,9 @@
 """Which accounts belong together, and which jobs to offer to which candidates.
 
-All three jobs compare rows of a table with each other without looking at every pair:
+All jobs here compare rows of a table with each other without looking at every pair:
 duplicates meet through the address or number they share, similar jobs through their
-applicants, and preferences through a short piece of text that a fitting job must hold.
+applicants, preferences through a short piece of text that a fitting job must hold, and posts
+and candidates through the skills asked for.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from hirelake.functions.components import connected_components
 from hirelake.functions.ordering import attach_group_values, first_rows_per_group, number_rows
 from hirelake.functions.text import plain_text
+from hirelake.operators.changes import replay_job_posts
 from hirelake.plans.outputs import materialize
 from hirelake.sources.catalog import catalog
+from hirelake.sources.events import feed
 
 
 # --- duplicate accounts --------------------------------------------------------------
@@ -208,3 +211,46 @@ FROM c JOIN j ON (r IS NULL OR contains(lower(title), r)) AND (l IS NULL OR cont
 WHERE NOT EXISTS (SELECT 1 FROM job_applications a WHERE a.candidate_id = user_id AND a.job_id = j.id)
 QUALIFY position <= 10
 """
+
+
+# --- candidates to invite ------------------------------------------------------------
+
+def best_holders(wanted: DataFrame, holders: DataFrame, k: int) -> DataFrame:
+    """skills, position, user_id, matched and years: the ``k`` holders who cover each distinct
+    array of ``skills`` best.  ``holders`` has one row per user_id and skill_id, with years."""
+    asked = wanted.select("skills", F.explode("skills").alias("skill_id"))
+    covered = asked.join(holders, "skill_id").groupBy("skills", "user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("matched"), F.sum("years").cast("decimal(14,1)").alias("years"))
+    return first_rows_per_group(covered, ["skills"], [F.desc("matched"), F.desc("years"), F.asc("user_id")], k)
+
+
+def match_candidates(spark: SparkSession, source, k: int = 20) -> DataFrame:
+    """For each job posted in the log, the actively looking candidates who best cover its skills."""
+    t = catalog(spark, source)
+    no_jobs = spark.createDataFrame([], "id string")
+    _, job_skills, _, posted = replay_job_posts(no_jobs, t.table("companies"), feed(t, "job_post"))
+    # Posts that ask for the same skills share one search.
+    asked = posted.join(job_skills.select(F.col("job_id").alias("id"), "skill_id"), "id").groupBy("seq").agg(
+        F.sort_array(F.collect_set("skill_id")).alias("skills"))
+    posts = materialize(asked, "asked_skills")
+    looking = (t.table("users").filter("role = 'candidate' and status = 'active'").select(F.col("id").alias("user_id"))
+               .join(t.table("user_profiles").filter("is_actively_looking"), "user_id", "left_semi"))
+    holders = t.table("candidate_skills").join(looking, "user_id", "left_semi").groupBy("user_id", "skill_id").agg(
+        F.max(F.coalesce("years_of_experience", F.lit(0))).alias("years"))
+    found = best_holders(posts.select("skills").distinct(), holders, k)
+    return posts.join(found, "skills").select("seq", "position", "user_id", "matched", F.size("skills").alias("required"), "years")
+
+
+MATCH_CANDIDATES_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) seq, actor_id, body['skill_ids'] AS ids FROM api_events WHERE kind = 'job_post'),
+s AS (SELECT DISTINCT seq, TRY_CAST(trim(x) AS INTEGER) AS skill_id
+      FROM (SELECT seq, unnest(string_split(ids, ',')) AS x FROM e WHERE actor_id IN (SELECT owner_id FROM companies))
+      WHERE regexp_full_match(x, '\s*[+-]?[0-9]+\s*') AND TRY_CAST(trim(x) AS INTEGER) IS NOT NULL),
+c AS (SELECT user_id, skill_id, MAX(COALESCE(years_of_experience, 0)) AS y FROM candidate_skills
+      WHERE user_id IN (SELECT id FROM users WHERE role = 'candidate' AND status = 'active')
+        AND user_id IN (SELECT user_id FROM user_profiles WHERE is_actively_looking) GROUP BY ALL),
+m AS (SELECT seq, user_id, COUNT(*)::INTEGER AS matched, SUM(y)::DECIMAL(14, 1) AS years FROM s JOIN c USING (skill_id) GROUP BY ALL)
+SELECT seq, ROW_NUMBER() OVER (PARTITION BY seq ORDER BY matched DESC, years DESC, user_id)::INTEGER AS position, user_id, matched,
+       (SELECT COUNT(*) FROM s WHERE s.seq = m.seq)::INTEGER AS required, years
+FROM m QUALIFY position <= 20
+"""

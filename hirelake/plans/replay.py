@@ -1,7 +1,7 @@
 """Replay every change request of the event log onto all snapshot tables.
 
 Requests are first scoped to the roles allowed in their area; then each
-table's replays run in dependency order (companies before the jobs they
+table's replays run in dependency order (accounts before what they ask for, companies before the jobs they
 own, jobs before applications to them), each consuming the previous step's
 output.  The result is that of replaying all kinds in arrival order: a row that
 the log creates exists for later requests only, and a review's submissions,
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import billing, changes
 from hirelake.operators.views import add_logged_views
+from hirelake.plans.account_changes import replay_accounts
 from hirelake.plans.outputs import write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
@@ -104,13 +105,15 @@ def replay_all(t, keep: Callable[[str, DataFrame], DataFrame] | None = None,
     keep = keep or (lambda name, df: df)
     events = keep("events", distinct_events(t.table("api_events")))
     kinds = [k for ks in changes.AREA_KINDS.values() for k in ks]
-    roles = t.table("users").select(F.col("id").alias("_uid"), F.col("role").alias("_role"))
+    accounts = replay_accounts(t.table("users"), events)
+    users = keep("accounts", accounts["users"])
+    roles = users.select(F.col("id").alias("_uid"), F.col("role").alias("_role"), F.col("born").alias("_since"))
     scoped = events.filter(F.col("kind").isin(*kinds)).join(
         roles, F.col("actor_id") == F.col("_uid"), "left")
-    allowed = changes.role_allowed(changes.area_of_kind(), F.col("_role"))
-    rejects = [scoped.filter(~allowed).drop("_uid", "_role")
+    allowed = changes.role_allowed(changes.area_of_kind(), F.col("_role")) & (F.coalesce("_since", F.lit(-1)) < F.col("seq"))
+    rejects = [accounts["rejects"], scoped.filter(~allowed).drop("_uid", "_role", "_since")
                .withColumn("reason", F.lit("role_not_allowed"))]
-    ok = scoped.filter(allowed).drop("_uid", "_role")
+    ok = scoped.filter(allowed).drop("_uid", "_role", "_since")
 
     ok, r = split_early(keep("scoped_events", ok), t.table("companies"))
     ok = keep("timely_events", ok)
@@ -130,7 +133,9 @@ def replay_all(t, keep: Callable[[str, DataFrame], DataFrame] | None = None,
     rejects.append(r)
     reviews, bad = replay_reviews(t.table("company_reviews"), companies, t.table("users"), ok, keep)
     rejects += bad
-    profiles, r = changes.replay_profile_updates(t.table("user_profiles"), ok)
+    profiles = t.table("user_profiles")
+    profiles = profiles.unionByName(accounts["profile_stubs"], allowMissingColumns=True).select(*profiles.columns)
+    profiles, r = changes.replay_profile_updates(profiles, ok)
     rejects.append(r)
     skills, r = changes.replay_skill_changes(t.table("candidate_skills"), t.table("skills"), ok)
     rejects.append(r)
@@ -160,7 +165,7 @@ def replay_all(t, keep: Callable[[str, DataFrame], DataFrame] | None = None,
     rejects.append(r)
 
     tables = {
-        "companies": companies, "jobs": jobs, "job_skills": job_skills,
+        "users": users.drop("born"), "oauth_accounts": accounts["oauth_accounts"], "companies": companies, "jobs": jobs, "job_skills": job_skills,
         "job_applications": apps, "company_reviews": reviews, "user_profiles": profiles,
         "candidate_skills": skills, "saved_jobs": saved,
         "payment_orders": orders.select(*t.table("payment_orders").columns),

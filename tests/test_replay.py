@@ -96,3 +96,22 @@ def test_mixed_kinds_equal_a_replay_one_by_one(spark, tmp_path):
     assert rows("jobs", "id", "company_id", "status") == flat(jobs)
     assert rows("job_applications", "id", "candidate_id", "job_id", "status") == flat(applications)
     assert rows("company_reviews", "id", "company_id", "user_id", "status", "employer_response") == flat(reviews)
+
+
+def test_new_accounts_count_from_their_signup_on(spark, tmp_path):
+    log = [event(1, "company_update", new_id("user", 2), body={"name": "too early"}),
+           event(2, "signup", body={"email": "Boss@x.org", "role": "employer"}),
+           event(3, "company_update", new_id("user", 2), body={"name": "Works"}),
+           event(4, "oauth_login", body={"email": "boss@x.org", "provider": "g", "provider_id": "1"}),
+           event(5, "oauth_login", body={"email": "new@x.org", "provider": "g", "provider_id": "2", "name": "Ann Lee"}),
+           event(6, "profile_update", new_id("user", 5), body={"headline": "Cook"}),
+           event(7, "signup", body={"email": "new@x.org"})]
+    source = {name: table(spark, name, []) for name in schemas.SNAPSHOT_TABLES} | {"api_events": events_df(spark, log)}
+    out = str(tmp_path / "next")
+    replay.apply_change_requests(spark, source, out=out)
+    rows = lambda name, *columns: sorted(map(tuple, spark.read.parquet(f"{out}/{name}").select(*columns).collect()))
+    assert rows("users", "id", "email", "email_verified") == sorted(
+        [(new_id("user", 2), "boss@x.org", True), (new_id("user", 5), "new@x.org", True)])
+    assert rows("companies", "owner_id", "name") == [(new_id("user", 2), "Works")]
+    assert rows("user_profiles", "user_id", "headline") == [(new_id("user", 5), "Cook")]
+    assert rows("rejects", "seq", "kind", "reason") == [(1, "company_update", "role_not_allowed"), (7, "signup", "taken")]
