@@ -3,11 +3,14 @@
 An Aho-Corasick automaton lists every vocabulary piece that ends at each character.  A
 Viterbi pass carries only the best score so far and its number of pieces.  Where two ways
 score the same, the longer last piece wins, as in the tokenizers library.  Words are cut
-before every space, which no piece crosses, so each distinct word is worked out once.
+before every space, as a Metaspace pre-tokenizer that splits does, so each distinct short word is
+worked out once.  Only what the longest piece can reach back to is held, so a long text without any
+space needs no more memory than its characters.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+#: A word, which may be empty, with the start of the text or the space before it.
+WORD = re.compile(f"(?:^|{SPACE})([^{SPACE}]*)")
 #: How far below the lowest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
@@ -28,9 +33,9 @@ def load_vocabulary(path: str) -> dict[str, float]:
 
 
 class PieceCounter:
-    """Counts pieces of whole texts; keeps the counts of up to ``remember`` words."""
+    """Counts pieces of whole texts; keeps the counts of up to ``remember`` words of at most ``short`` characters."""
 
-    def __init__(self, vocabulary: dict[str, float], remember: int = 1_000_000):
+    def __init__(self, vocabulary: dict[str, float], remember: int = 1_000_000, short: int = 40):
         import ahocorasick
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.items():
@@ -39,41 +44,46 @@ class PieceCounter:
         self.single = {piece for piece in vocabulary if len(piece) == 1}
         self.unknown = min(vocabulary.values()) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
-        self.remember = remember
+        self.remember, self.short = remember, short
+        # Ends as far apart as the longest piece share a place in the window.
+        self.window = max(map(len, vocabulary)) + 1
 
     def word(self, word: str) -> int:
         """Pieces of one word; an unknown character counts as its UTF-8 bytes."""
-        n = len(word)
-        ending: list[list] = [[] for _ in range(n + 1)]
-        for last, match in self.automaton.iter(word):
-            ending[last + 1].append(match)
-        best, count = [0.0] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
+        window, single, unknown = self.window, self.single, self.unknown
+        best, count = [0.0] * window, [0] * window
+        matches = self.automaton.iter(word)
+        last, match = next(matches, (-1, None))
+        for at, character in enumerate(word):
             top, pieces = None, 0
             # Matches come longest first, so only a better score replaces one.
-            for length, score in ending[end]:
-                value = best[end - length] + score
+            while last == at:
+                length, score = match
+                start = (at + 1 - length) % window
+                value = best[start] + score
                 if top is None or value > top:
-                    top, pieces = value, count[end - length] + 1
-            if word[end - 1] not in self.single:
-                value = best[end - 1] + self.unknown
+                    top, pieces = value, count[start] + 1
+                last, match = next(matches, (-1, None))
+            if character not in single:
+                value = best[at % window] + unknown
                 if top is None or value > top:
-                    top, pieces = value, count[end - 1] + len(word[end - 1].encode("utf-8", "surrogatepass"))
-            best[end], count[end] = top, pieces
-        return count[n]
+                    top, pieces = value, count[at % window] + len(character.encode("utf-8", "surrogatepass"))
+            best[(at + 1) % window], count[(at + 1) % window] = top, pieces
+        return count[len(word) % window]
 
     def text(self, text: str) -> int:
         if not text:
             return 0
-        marked = text.replace(" ", SPACE)
-        words = marked.removeprefix(SPACE).split(SPACE)
         known, total = self.known, 0
-        for word in words:
+        for found in WORD.finditer(text.replace(" ", SPACE).removeprefix(SPACE)):
+            word = found[1]
             count = known.get(word)
             if count is None:
-                if len(known) >= self.remember:
-                    known.clear()
-                count = known[word] = self.word(SPACE + word)
+                count = self.word(SPACE + word)
+                if len(word) <= self.short:
+                    if len(known) >= self.remember:
+                        known.clear()
+                    known[word] = count
             total += count
         return total
 
