@@ -3,7 +3,8 @@
 A document's key is the hash of its text followed by the hash of its id, so equal texts
 lie side by side and a large group of them can still be cut.  Keys are sampled with a
 chance proportional to size; quantiles of the sample cut the key space into many ranges
-that are summed in parallel.  Ranges that hold a shard boundary are subdivided at the
+that are summed in parallel.  Ranges with too many rows or bytes (a great many empty texts weigh little,
+so few of them are sampled) are first subdivided by samples of their own.  Ranges that hold a shard boundary are subdivided at the
 exact byte.  Whole documents move to their range, once, and from there to their shard.
 """
 
@@ -34,7 +35,33 @@ def _sampled_splitters(rows: DataFrame, total: int, ranges: int, per_range: int)
     return np.unique(keys[(np.arange(1, ranges) * len(keys)) // ranges])
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 24, rows_per_range: int = 500_000,
+def _range_of(splitters: np.ndarray):
+    @F.pandas_udf("int")
+    def place(key: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(splitters, key.to_numpy(), side="right").astype("int32"))
+    return place
+
+
+def _subdivided(rows: DataFrame, splitters: np.ndarray, most_rows: int, most_bytes: int, per_range: int) -> np.ndarray:
+    """``splitters`` with further ones inside every range that holds more than it should.  Rows
+    are drawn there with chances by size and by number alike."""
+    held = rows.select(_range_of(splitters)("key").alias("range"), "size", "key", "doc_id")
+    full = held.groupBy("range").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes")).where(
+        (F.col("rows") > most_rows) | (F.col("bytes") > most_bytes))
+    parts = F.ceil(F.greatest(F.col("rows") / most_rows, F.col("bytes") / most_bytes)) + 1
+    # One row for each overfull range.
+    full = F.broadcast(full.select(F.col("range").alias("_range"), "rows", "bytes", parts.alias("parts")))
+    chance = F.col("parts") * per_range * (F.col("size") / F.col("bytes") + 1 / F.col("rows")) / 2
+    drawn = held.join(full, F.col("range") == F.col("_range")).where(
+        F.pmod(F.xxhash64("doc_id", "key", F.lit("part")), F.lit(1 << 30)) / F.lit(1 << 30) < chance)
+    added = [splitters]
+    for _, sample in drawn.select("range", "key", "parts").toPandas().groupby("range"):
+        keys, parts = np.sort(sample["key"].to_numpy(dtype=np.int64)), int(sample["parts"].iloc[0])
+        added.append(keys[(np.arange(1, parts) * len(keys)) // parts])
+    return np.unique(np.concatenate(added))
+
+
+def shard_by_bytes(docs: DataFrame, shards: int = 24, rows_per_range: int = 500_000, bytes_per_range: int = 1 << 30,
                    samples_per_range: int = 32, slack: float = 0.02) -> DataFrame:
     """``docs``, all columns included, with ``shard`` (0 to shards - 1) and ``slot`` (gapless
     from 0 within the shard).
@@ -51,16 +78,12 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24, rows_per_range: int = 500_
                         group.bitwiseOR(F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))).alias("key"))
     rows = materialize(keyed.select("doc_id", "size", "key"), "shard-keys")
     count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    ranges = max(8 * shards, -(-count // rows_per_range))
+    ranges = max(8 * shards, -(-count // rows_per_range), -(-total // bytes_per_range))
     splitters = _sampled_splitters(rows, total, ranges, samples_per_range)
-
-    @F.pandas_udf("int")
-    def range_of(key: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, key.to_numpy(), side="right").astype("int32"))
-
+    splitters = _subdivided(rows, splitters, 2 * rows_per_range, 2 * bytes_per_range, samples_per_range)
     inside = Window.partitionBy("range").orderBy("key", "doc_id", "size", F.crc32("row.text"))
     ranged = written(
-        keyed.withColumn("range", range_of("key"))
+        keyed.withColumn("range", _range_of(splitters)("key"))
         .withColumn("b", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("n", F.row_number().over(inside)).drop("doc_id"), "shard-ranges")
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
