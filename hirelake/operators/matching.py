@@ -8,6 +8,8 @@ and candidates through the skills asked for.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,13 +217,59 @@ QUALIFY position <= 10
 
 # --- candidates to invite ------------------------------------------------------------
 
-def best_holders(wanted: DataFrame, holders: DataFrame, k: int) -> DataFrame:
-    """skills, position, user_id, matched and years: the ``k`` holders who cover each distinct
-    array of ``skills`` best.  ``holders`` has one row per user_id and skill_id, with years."""
-    asked = wanted.select("skills", F.explode("skills").alias("skill_id"))
-    covered = asked.join(holders, "skill_id").groupBy("skills", "user_id").agg(
-        F.count(F.lit(1)).cast("int").alias("matched"), F.sum("years").cast("decimal(14,1)").alias("years"))
-    return first_rows_per_group(covered, ["skills"], [F.desc("matched"), F.desc("years"), F.asc("user_id")], k)
+MATCH = 1 << 30  # one skill outweighs any sum of years
+
+
+def _best_in_block(wanted: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of these holders for each search, by skills matched, then years, then user_id."""
+    none = np.zeros(0, np.int64)
+    held = held.sort_values("user_id", ignore_index=True)
+    n = len(held)
+    skill, tenths = (np.concatenate([none, *held[c]]) for c in ("skill_ids", "tenths"))
+    order = np.argsort(skill, kind="stable")
+    names, starts = np.unique(skill[order], return_index=True)
+    users = np.repeat(np.arange(n), held["skill_ids"].map(len).astype(int))[order]
+    lists = dict(zip(names.tolist(), zip(np.split(users, starts[1:]), np.split(MATCH + tenths[order], starts[1:]))))
+    points, searches, tops = np.zeros(n, np.int64), [], [none]
+    for search, skills in zip(wanted["search"], wanted["skills"]):
+        found = [lists[s] for s in skills.tolist() if s in lists]
+        if not found:
+            continue
+        for holders, worth in found:
+            points[holders] += worth
+        # A holder is listed once for each skill matched, so the k best are among the first k * len(found).
+        listed = np.concatenate([holders for holders, _ in found])
+        ranks, most = points[listed] * n + (n - 1 - listed), k * len(found)
+        points[listed] = 0
+        if len(ranks) > most:
+            ranks = np.partition(ranks, -most)[-most:]
+        tops.append(np.unique(ranks)[::-1][:k])
+        searches.append(np.full(len(tops[-1]), search))
+    top = np.concatenate(tops)
+    score = top // max(n, 1)
+    matched = (score + MATCH // 2) // MATCH
+    return pd.DataFrame({"search": np.concatenate([none, *searches]), "user_id": held["user_id"].to_numpy()[n - 1 - top % max(n, 1)],
+                         "matched": matched, "tenths": score - matched * MATCH})
+
+
+def best_holders(wanted: DataFrame, holders: DataFrame, k: int, searches: int = 10_000, users: int = 100_000) -> DataFrame:
+    """search, position, user_id, matched and years: the ``k`` holders who cover the ``skills`` of each ``search``
+    best.  ``holders`` has one row per user_id and skill_id, with years to one decimal place.
+
+    Both sides are dealt into blocks of about ``searches`` and ``users``, and every two blocks meet in a place of
+    their own.  Only the ``k`` best of a block leave it, never all who hold a skill."""
+    held = materialize(holders.groupBy("user_id").agg(F.collect_list(
+        F.struct(F.col("skill_id").cast("long").alias("skill_id"), (F.col("years") * 10).cast("long").alias("tenths"))).alias("held"))
+        .select("user_id", F.col("held.skill_id").alias("skill_ids"), "held.tenths"), "holders")
+    rows, columns = (F.lit(df.count() // size + 1).cast("int") for df, size in ((wanted, searches), (held, users)))
+    left = wanted.select("search", "skills", F.pmod(F.xxhash64("search"), rows).cast("int").alias("row"),
+                         F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
+    right = held.select("*", F.pmod(F.xxhash64("user_id"), columns).cast("int").alias("column"),
+                        F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"))
+    best = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(
+        lambda some, others: _best_in_block(some, others, k), "search long, user_id string, matched int, tenths long")
+    return first_rows_per_group(best.withColumn("years", (F.col("tenths").cast("decimal(14,0)") / 10).cast("decimal(14,1)")),
+                                ["search"], [F.desc("matched"), F.desc("years"), F.asc("user_id")], k).drop("tenths")
 
 
 def match_candidates(spark: SparkSession, source, k: int = 20) -> DataFrame:
@@ -237,8 +285,9 @@ def match_candidates(spark: SparkSession, source, k: int = 20) -> DataFrame:
                .join(t.table("user_profiles").filter("is_actively_looking"), "user_id", "left_semi"))
     holders = t.table("candidate_skills").join(looking, "user_id", "left_semi").groupBy("user_id", "skill_id").agg(
         F.max(F.coalesce("years_of_experience", F.lit(0))).alias("years"))
-    found = best_holders(posts.select("skills").distinct(), holders, k)
-    return posts.join(found, "skills").select("seq", "position", "user_id", "matched", F.size("skills").alias("required"), "years")
+    searches = materialize(posts.groupBy("skills").agg(F.min("seq").alias("search")), "searches")
+    found = best_holders(searches, holders, k)
+    return posts.join(searches, "skills").join(found, "search").select("seq", "position", "user_id", "matched", F.size("skills").alias("required"), "years")
 
 
 MATCH_CANDIDATES_SQL = r"""

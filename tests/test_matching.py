@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -62,3 +63,24 @@ def test_alerts_compare_text_as_written(spark, tmp_path):
     for name in rows:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/t/{name}.parquet/*.parquet')")
     assert_same(matching.job_alerts(spark, str(tmp_path / "t")), con, matching.JOB_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("searches, users", [(10_000, 100_000), (7, 40)])
+def test_only_the_best_holders_leave_their_block(spark, searches, users):
+    rng = random.Random(5)
+    wanted = [(i, rng.sample(range(12), rng.randint(1, 9))) for i in range(60)] + [(60, [99])]
+    years = {(f"u{u}", s): Decimal(rng.randrange(-20, 60)) / 10 for u in range(300) for s in rng.sample(range(12), rng.randint(1, 12))}
+    holders = spark.createDataFrame([(*key, y) for key, y in years.items()], "user_id string, skill_id int, years decimal(4,1)")
+    found = matching.best_holders(spark.createDataFrame(wanted, "search long, skills array<int>"), holders, 5, searches, users)
+    # Joining searches to holders would move every pair of them.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = []
+    for search, skills in wanted:
+        held = {}
+        for (user, skill), y in years.items():
+            if skill in skills:
+                held.setdefault(user, []).append(y)
+        best = sorted((-len(ys), -sum(ys), user) for user, ys in held.items())[:5]
+        expected += [(search, i, user, -m, -y) for i, (m, y, user) in enumerate(best, 1)]
+    got = found.select("search", "position", "user_id", "matched", "years").collect()
+    assert sorted(map(tuple, got)) == expected
