@@ -16,7 +16,6 @@ from hirelake.operators.matching import duplicate_accounts
 from hirelake.plans.outputs import materialize, write_tables
 from hirelake.session import new_output_dir
 from hirelake.sources.catalog import catalog
-from hirelake.sources.events import distinct_events
 
 OWNER_COLUMNS = {child: columns for child, columns, parent in CASCADE_EDGES + BLOCKING_EDGES if parent == "users"}
 
@@ -103,31 +102,46 @@ def _as_json(rows: DataFrame) -> Column:
 
 
 def personal_rows(t) -> DataFrame:
-    """user_id, table, id and the JSON text of every row that belongs to an existing user."""
-    users = t.table("users")
+    """user_id, table, id and the JSON text of every row that names a user, be there such a user or not.
+    Repeated deliveries of a request are repeated here."""
     parts = [rows.select(F.coalesce(*columns).alias("user_id"), F.lit(name).alias("table"), "id", _as_json(rows).alias("row"))
              for name, columns in {"users": ["id"], **OWNER_COLUMNS}.items() for rows in [t.table(name)]]
-    owned = reduce(DataFrame.unionByName, parts).join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    log = t.table("api_events")
+    asked = log.select("actor_id", F.col("body")["email"].alias("email"), F.lit("api_events").alias("table"),
+                       F.col("seq").cast("string").alias("id"), _as_json(log).alias("row"))
     # Requests name their user; what comes without one is found by its address.
-    log = distinct_events(t.table("api_events"))
-    asked = log.select(F.coalesce(F.concat(F.lit("id "), "actor_id"), F.concat(F.lit("email "), F.col("body")["email"])).alias("key"),
-                       F.lit("api_events").alias("table"), F.col("seq").cast("string").alias("id"), _as_json(log).alias("row"))
-    known = users.select(F.col("id").alias("user_id"), F.explode(F.array(
-        F.concat(F.lit("id "), "id"), F.concat(F.lit("email "), "email"))).alias("key")).distinct()
-    return owned.unionByName(asked.join(known, "key").select("user_id", "table", "id", "row"))
+    known = t.table("users").select(F.col("id").alias("user_id"), "email").distinct()
+    parts += [asked.select(F.col("actor_id").alias("user_id"), "table", "id", "row"),
+              asked.filter("actor_id is null").join(known, "email").select("user_id", "table", "id", "row")]
+    return reduce(DataFrame.unionByName, parts).filter("user_id is not null")
+
+
+def account_documents(rows: DataFrame) -> DataFrame:
+    """One JSON document (``value``) for each existing user, with their personal ``rows`` by table."""
+    names = sorted(["users", "api_events", *OWNER_COLUMNS])
+    # Dealt out by user first, so that the texts are moved once and gathered where they arrive.
+    held = rows.repartition("user_id").groupBy("user_id").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("table") == name, F.struct("id", "row")))).alias(name) for name in names])
+    once = F.filter("api_events", lambda r, i: (i == 0) | ~r["id"].eqNullSafe(F.get("api_events", i - 1)["id"]))
+    sections = [F.when(F.size(name) > 0, F.concat(F.lit(f'"{name}":['), F.array_join(F.col(name)["row"], ","), F.lit("]")))
+                for name in names]
+    return held.filter(F.size("users") > 0).withColumn("api_events", once).select(
+        F.concat(F.lit("{"), F.concat_ws(",", *sections), F.lit("}")).alias("value"))
 
 
 def export_account_data(spark: SparkSession, source, out: str | None = None) -> DataFrame:
-    """Write one JSON document a user (a line of ``documents``) with every row the service holds
-    about them, by table, and list the ids of those rows."""
+    """Write one JSON document a user (a line of ``documents``, compressed by gzip) with every row the
+    service holds about them, by table, and list the ids of those rows."""
     t = catalog(spark, source)
     folder = new_output_dir(spark, "account_data", out)
-    held = materialize(personal_rows(t).groupBy("user_id", "table").agg(
-        F.sort_array(F.collect_list(F.struct("id", "row"))).alias("rows")), "personal_rows")
-    section = F.concat(F.lit('"'), "table", F.lit('":['), F.array_join("rows.row", ","), F.lit("]"))
-    held.groupBy("user_id").agg(F.sort_array(F.collect_list(section)).alias("sections")).select(
-        F.concat(F.lit("{"), F.array_join("sections", ","), F.lit("}")).alias("value")).write.text(f"{folder}/documents")
-    written = write_tables(spark, folder, {"contents": held.select("user_id", "table", F.col("rows.id").alias("ids"))})
+    rows = personal_rows(t)
+    account_documents(rows).write.option("compression", "gzip").text(f"{folder}/documents")
+    # The ids are read anew, without the texts.
+    users = t.table("users").select(F.col("id").alias("user_id"))
+    ids = rows.select("user_id", "table", "id").join(users, "user_id", "left_semi").groupBy("user_id", "table").agg(
+        F.sort_array(F.collect_list("id")).alias("ids"))
+    once = F.when(F.col("table") == "api_events", F.array_distinct("ids")).otherwise(F.col("ids"))
+    written = write_tables(spark, folder, {"contents": ids.withColumn("ids", once)})
     return written["contents"]
 
 

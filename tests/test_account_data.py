@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from hirelake.operators import account_data, insights, matching, salaries
 from hirelake.operators.billing import verify_callbacks
 from hirelake.plans.account_changes import apply_account_changes
+from hirelake.sources.catalog import catalog
 from tests.events import at, event, events_df, table
 from tests.oracle import assert_same, duck
 
@@ -51,6 +53,14 @@ def test_exported_data_matches_sql(spark, folder, tmp_path):
             assert not {"password", "otp", "code", "token_hash"} & set(e["body"])
 
 
+def test_exported_texts_are_moved_once(spark, sf001):
+    rows = account_data.personal_rows(catalog(spark, sf001))
+    plan = account_data.account_documents(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1  # requests without a user, by address
+    executed = account_data.account_documents(rows)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(", executed)) == 2  # the rows, and the distinct addresses
+
+
 def test_revenue_and_matches_equal_sql(spark, folder):
     con = with_view(duck(folder), "verify_callbacks", verify_callbacks(spark, folder).select("order_id", "is_success"))
     assert_same(insights.revenue_report(spark, folder), con, insights.REVENUE_REPORT_SQL)
