@@ -196,18 +196,33 @@ def test_quality_scores_equal_exact_counts_in_a_large_vocabulary(spark):
     texts = [" ".join(f"w{int(rng.paretovariate(0.15)) % 400_000}" for _ in range(800)) for _ in range(400)]
     docs = spark.createDataFrame([*enumerate(texts), (400, texts[0])], "doc_id long, text string")
     trusted = docs.where("doc_id between 100 and 199")
-    counted = [r.doc_id for r in quality_rules.chosen_trusted(trusted, quality_rules.QualityRules()).where("not held").collect()]
-    assert 60 < len(counted) < 100
-    corpus, good = (Counter(w for t in some for w in t.split()) for some in ([*texts, texts[0]], [texts[i] for i in counted]))
+    corpus, good = (Counter(w for t in some for w in t.split()) for some in ([*texts, texts[0]], texts[100:200]))
     assert len(corpus) > 1 << 16
     new = (sum(n == 1 for n in good.values()) + 1) / (good.total() + 2)
-    ratio = {w: good[w] / good.total() / (n / corpus.total()) for w, n in corpus.items()}
+    all_good, everything = good.total(), corpus.total()
+    ratio = {w: good[w] / all_good / (n / everything) for w, n in corpus.items()}
     expected = [np.mean([np.log((1 - new) * ratio[w] + new) for w in t.split()]) for t in [*texts, texts[0]]]
     for rules in (quality_rules.QualityRules(), quality_rules.QualityRules(frequent=1000)):
         found = quality_rules.judge(docs, trusted, rules).select("row.doc_id", "score").collect()
         assert [r.score for r in sorted(found)] == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_quality_threshold_comes_from_every_trusted_text(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(rng.randint(1, 90))) for _ in range(120)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    corpus, good = (Counter(w for t in some for w in t.split()) for some in (texts, texts[:70]))
+    new = (sum(n == 1 for n in good.values()) + 1) / (good.total() + 2)
+    left_out = []
+    for words in map(str.split, texts[:70]):
+        others = good - Counter(words)
+        left_out.append(np.mean([np.log((1 - new) * others[w] / others.total() / (corpus[w] / corpus.total()) + new) for w in words]))
+    for rules in (quality_rules.QualityRules(lowest=0.0), quality_rules.QualityRules(lowest=0.0, frequent=50)):
+        _, least = quality_rules.text_scores(docs, docs.where("doc_id < 70"), rules)
+        low = min(left_out)
+        assert least == pytest.approx(low + rules.strangeness * min(np.log(new) - low, 0), abs=1e-9)
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, empty):
     found = simhash.near_duplicates(docs).collect()
     expected = []
