@@ -223,6 +223,25 @@ def test_the_quality_threshold_comes_from_every_trusted_text(spark):
         assert least == pytest.approx(low + rules.strangeness * min(np.log(new) - low, 0), abs=1e-9)
 
 
+def test_ngrams_new_to_trusted_text_are_not_shuffled_for_a_lookup(spark):
+    grams = spark.range(60_000).select("id", F.xxhash64("id").alias("gram"))
+    rare = grams.where("id < 20000").select("gram", F.lit(2).alias("corpus"), F.lit(1).alias("trusted"))
+    # The last 10,000 have their counts already.
+    found = grams.select("id", "gram", F.when(F.col("id") >= 50_000, 9).alias("trusted"))
+    settled, others = ({r.id for r in part.select("id").collect()} for part in quality_rules.split_by_bitmap(found, rare))
+    assert settled | others == set(range(60_000)) and not settled & others
+    assert set(range(20_000)) <= others and len(others) < 20_100
+
+
+def test_every_ngram_of_a_text_becomes_a_row(spark, docs, rows):
+    for n in (1, 2, 5):
+        found = quality_rules._gram_rows(docs.select("doc_id", "text"), quality_rules.QualityRules(ngram=n))
+        expected = Counter()
+        for r in rows:
+            expected[r[0]] += max(0, len(words_of(r[1])) - n + 1)
+        assert {r.doc_id: r["count"] for r in found.groupBy("doc_id").count().collect()} == +expected
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, empty):
     found = simhash.near_duplicates(docs).collect()
     expected = []
